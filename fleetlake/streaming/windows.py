@@ -183,14 +183,15 @@ SESSION_PARTIAL = T.StructType(
 )
 
 
-def session_partial(gap: str = "10 minutes", bucket: str = "1 hour") -> Callable[[DataFrame], DataFrame]:
-    """Sessions within one batch and one time bucket per device. The bucket
-    spreads a device that sends a large share of all rows over many tasks."""
+def session_partial(gap: str = "10 minutes", bucket: str = "hour") -> Callable[[DataFrame], DataFrame]:
+    """Sessions within one batch and one time bucket (a ``date_trunc`` unit)
+    per device. The bucket spreads a device that sends a large share of all
+    rows over many tasks."""
 
     def partial(batch: DataFrame) -> DataFrame:
         rows = batch.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
         return rows.groupBy(
-            "deviceId", F.window("timestamp", bucket).alias("_bucket"), F.session_window("timestamp", gap)
+            "deviceId", F.date_trunc(bucket, "timestamp").alias("_bucket"), F.session_window("timestamp", gap)
         ).agg(
             F.min("timestamp").alias("session_start"),
             F.max("timestamp").alias("session_end"),
