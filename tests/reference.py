@@ -327,3 +327,167 @@ def haversine(lat1, lon1, lat2, lon2, r=6371008.8):
     p1, p2 = math.radians(lat1), math.radians(lat2)
     a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
     return 2 * r * math.asin(math.sqrt(min(1.0, a)))
+
+
+# Lookups and fixes ----------------------------------------------------------
+
+
+def body_object(body):
+    if body is None:
+        return None
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return None
+    return obj if isinstance(obj, dict) else None
+
+
+def _num(x):
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
+def _intv(x):
+    return isinstance(x, int) and not isinstance(x, bool)
+
+
+def weather_measures(r):
+    """(temperature, condition, humidity, pressure, wind, visibility) of a
+    valid weather reply, else None."""
+    if r["status"] != 200:
+        return None
+    b = body_object(r["body"])
+    if b is None:
+        return None
+    main, wind, weather = b.get("main"), b.get("wind"), b.get("weather")
+    if not isinstance(main, dict) or not isinstance(wind, dict) or not isinstance(weather, list) or not weather:
+        return None
+    first = weather[0]
+    cond = first.get("main") if isinstance(first, dict) else None
+    temp, hum, pres, ws = main.get("temp"), main.get("humidity"), main.get("pressure"), wind.get("speed")
+    if not (_num(temp) and _intv(hum) and _intv(pres) and _num(ws)) or cond is None or not isinstance(cond, str):
+        return None
+    vis = b.get("visibility")
+    return (float(temp), cond, hum, pres, float(ws), vis if _intv(vis) else 10000)
+
+
+def traffic_measures(r):
+    """(current, free flow, confidence, closure) of a valid traffic reply."""
+    if r["status"] != 200:
+        return None
+    b = body_object(r["body"])
+    f = b.get("flowSegmentData") if b else None
+    if not isinstance(f, dict):
+        return None
+    cur, free, conf = f.get("currentSpeed"), f.get("freeFlowSpeed"), f.get("confidence")
+    if not (_num(cur) and _num(free) and _num(conf)):
+        return None
+    rc = f.get("roadClosure")
+    return (float(cur), float(free), float(conf), rc if isinstance(rc, bool) else False)
+
+
+def flow_of_reply(r):
+    """(current, free flow) of a status-200 reply holding a flow object."""
+    if r["status"] != 200:
+        return None
+    b = body_object(r["body"])
+    f = b.get("flowSegmentData") if b else None
+    if not isinstance(f, dict):
+        return None
+    cur, free = f.get("currentSpeed"), f.get("freeFlowSpeed")
+    return (float(cur) if _num(cur) else None, float(free) if _num(free) else None)
+
+
+def winning(replies, measure):
+    """id -> measures of the valid reply with the latest fetched_at, then
+    the greatest body."""
+    best = {}
+    for r in replies:
+        m = measure(r)
+        if m is None:
+            continue
+        k = (r["fetched_at"], r["body"])
+        cur = best.get(r["id"])
+        if cur is None or k > cur[0]:
+            best[r["id"]] = (k, m)
+    return {i: m for i, (_, m) in best.items()}
+
+
+def round_half_up(x, n):
+    if x is None:
+        return None
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(x)).quantize(Decimal(1).scaleb(-n), rounding=ROUND_HALF_UP))
+
+
+def six(x):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return str(Decimal(repr(x)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP))
+
+
+def location(lat, lon):
+    return None if lat is None or lon is None else f"({six(lat)}, {six(lon)})"
+
+
+def iso(ts):
+    return None if ts is None else utc(ts).isoformat()
+
+
+def ticks(folder):
+    seen = {}
+    for p in table(folder, "positions"):
+        seen.setdefault(p["tick_id"], p)
+    return list(seen.values())
+
+
+def weather_enrich(folder):
+    w = winning(table(folder, "weather_responses"), weather_measures)
+    out = []
+    for p in ticks(folder):
+        m = w.get(p["tick_id"])
+        if m is None:
+            out.append((p["tick_id"], "fallback") + (None,) * 8)
+        else:
+            t, c, h, pr, ws, v = m
+            out.append((p["tick_id"], "observed", round_half_up(t, 1), c, h, round_half_up(ws, 1), pr, v, None, None))
+    return out
+
+
+def traffic_enrich(folder):
+    t = winning(table(folder, "traffic_responses"), traffic_measures)
+    out = []
+    for p in ticks(folder):
+        m = t.get(p["tick_id"])
+        if m is None:
+            out.append((p["tick_id"], p["camera_id"], "fallback") + (None,) * 5)
+        else:
+            out.append((p["tick_id"], p["camera_id"], "observed", *m, grade(m[0], m[1])))
+    return out
+
+
+def incident_records(folder, radius=10_000.0):
+    fac = []
+    for n in table(folder, "facility_nodes"):
+        tags = dict(n["tags"]) if n["tags"] else {}
+        am, em = tags.get("amenity"), tags.get("emergency")
+        if (am and any(a in am for a in ("hospital", "police", "fire_station"))) or (em and "yes" in em):
+            fac.append((n["lat"], n["lon"], am if am is not None else "unknown"))
+    out = []
+    for p in ticks(folder):
+        loc = location(p["lat"], p["lon"])
+        if not p["has_incident"]:
+            out.append((p["tick_id"], p["device_id"], utc(p["ts"]), loc, p["has_incident"], None, "None", "None",
+                        "No incidents reported", None, None, None, None))
+            continue
+        near = []
+        if p["lat"] is not None and p["lon"] is not None:
+            near = [a for la, lo, a in fac if haversine(p["lat"], p["lon"], la, lo) <= radius]
+        desc = None if loc is None or p["incident_type"] is None else f"{p['incident_type']} incident reported near {loc}"
+        if near:
+            extra = (len(near), tuple(sorted(set(near))), None, None)
+        else:
+            extra = (None, None, p["severity"], p["response_min"])
+        out.append((p["tick_id"], p["device_id"], utc(p["ts"]), loc, True, "set", p["incident_type"],
+                    p["incident_status"], desc, *extra))
+    return out
