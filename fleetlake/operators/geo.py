@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import EARTH_RADIUS_M, cell_of, cell_size, haversine_m
-from fleetlake.session import checked_broadcast
+from fleetlake.session import checked_broadcast, materialize, run_folder
 
 # Default search radius around a fix, in metres.
 DEFAULT_RADIUS_M = 10_000.0
@@ -26,7 +26,7 @@ UNKNOWN_AMENITY = "unknown"
 # Replicated facility cells above this many rows are joined with a shuffle.
 FACILITY_BROADCAST_ROWS = 2_000_000
 # Radii tried in turn by the nearest-facility search; the last covers the sphere.
-NEAREST_SEARCH_RADII_M = (10_000.0, 100_000.0, 1_000_000.0, 3.2e7)
+NEAREST_SEARCH_RADII_M = (10_000.0, 50_000.0, 250_000.0, 3.2e7)
 
 
 def emergency_facilities(nodes: DataFrame) -> DataFrame:
@@ -57,6 +57,7 @@ def radius_join(
     place_key: str = "node_id",
     place_cols: tuple[str, ...] = (),
     broadcast_rows: int = FACILITY_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Every (point, place) pair within ``radius_m`` great-circle metres.
 
@@ -64,6 +65,11 @@ def radius_join(
     ``place_key``, ``lat``, ``lon`` and ``place_cols``. Rows with a null
     coordinate never pair. Returns ``point_key``, ``place_key``,
     ``distance_m`` and ``place_cols``.
+
+    The replicated places are broadcast when they have at most
+    ``broadcast_rows`` rows (counted, unless ``broadcast`` says so already);
+    otherwise both sides shuffle on the cell and adaptive execution splits
+    a skewed cell.
     """
     size = cell_size(radius_m)
     pts = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
@@ -90,7 +96,10 @@ def radius_join(
             (F.col("_qz") + F.col("_dz")).alias("_cz"),
         )
     )
-    copies = checked_broadcast(copies, broadcast_rows)
+    if broadcast is None:
+        copies = checked_broadcast(copies, broadcast_rows)
+    elif broadcast:
+        copies = F.broadcast(copies)
     pairs = pts.join(copies, ["_cx", "_cy", "_cz"], "inner")
     dist = haversine_m("_plat", "_plon", "_qlat", "_qlon", EARTH_RADIUS_M)
     return (
@@ -123,17 +132,34 @@ def nearest_place(points: DataFrame, places: DataFrame, point_key: str = "tick_i
     """The nearest place to every point with coordinates, at any distance.
 
     Searches growing radii; each round only handles the points that found
-    no place in the previous radius. If any place lies within a radius, the
+    no place in the previous rounds. If any place lies within a radius, the
     nearest one does too, so each answer is exact. Ties go to the smallest
     ``place_key``. The last radius exceeds half the earth's circumference.
+    Each round's answers are written to a table below the shared checkpoint
+    folder, so later rounds do not recompute earlier joins. Repeated point rows are
+    harmless: the answer is one row per ``point_key``.
     """
-    remaining = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_key, "lat", "lon")
-    found = None
+    located = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(point_key, "lat", "lon")
+    work = run_folder(points.sparkSession, "nearest")
+    small = places.limit(FACILITY_BROADCAST_ROWS // 27 + 1).count() <= FACILITY_BROADCAST_ROWS // 27
+    found: list[DataFrame] = []
+    remaining = located
     for i, r in enumerate(radii_m):
-        pairs = radius_join(remaining, places, r, point_key=point_key, place_key=place_key)
-        best = pairs.groupBy(point_key).agg(F.min(F.struct("distance_m", place_key)).alias("b"))
-        best = best.select(point_key, F.col(f"b.{place_key}").alias(place_key), F.col("b.distance_m").alias("distance_m"))
-        found = best if found is None else found.unionByName(best)
-        if i < len(radii_m) - 1:
-            remaining = remaining.join(best.select(point_key), point_key, "left_anti")
-    return found
+        pairs = radius_join(remaining, places, r, point_key=point_key, place_key=place_key, broadcast=small)
+        best = pairs.groupBy(point_key).agg(F.min(F.struct("distance_m", place_key)).alias("b")).select(
+            point_key, F.col(f"b.{place_key}").alias(place_key), F.col("b.distance_m").alias("distance_m")
+        )
+        if i == len(radii_m) - 1:
+            found.append(best)
+            break
+        found.append(materialize(best, f"{work}/round={i}"))
+        done = found[0].select(point_key)
+        for prev in found[1:]:
+            done = done.unionByName(prev.select(point_key))
+        remaining = located.join(done, point_key, "left_anti")
+        if remaining.isEmpty():
+            break
+    out = found[0]
+    for f in found[1:]:
+        out = out.unionByName(f)
+    return out

@@ -79,9 +79,12 @@ def incident_records_of_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_facility(spark: SparkSession, folder: str) -> DataFrame:
-    """Nearest facility to every fix with a position, at any distance."""
-    ticks, fac = _inputs(spark, folder)
-    return nearest_place(ticks, fac).select("tick_id", "node_id", "distance_m")
+    """Nearest facility to every fix with a position, at any distance. The
+    search groups by tick id, so resent fixes need no separate dedupe."""
+    use_utc(spark)
+    fixes = read_table(spark, folder, POSITIONS)
+    fac = emergency_facilities(read_table(spark, folder, FACILITY_NODES))
+    return nearest_place(fixes, fac).select("tick_id", "node_id", "distance_m")
 
 
 NEAREST_FACILITY_SQL = _PAIRS + """

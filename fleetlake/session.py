@@ -43,6 +43,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once as Parquet to ``folder`` (on shared storage) and read
+    it back: later plans start from the stored rows instead of recomputing
+    the lineage, and the rows survive the loss of any executor."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
 
