@@ -80,11 +80,15 @@ def split_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return _split(spark, folder, _ticks(spark, folder))
 
 
+def tick_feed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The producer plan: journeys cut at arrival, five records per fix."""
+    return _split(spark, folder, until_arrival(_ticks(spark, folder)))
+
+
 def publish_tick_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Cut journeys at arrival, shape five records per fix and publish them
     keyed by id to one folder per topic; returns the published messages."""
-    ticks = until_arrival(_ticks(spark, folder))
-    messages = encode_messages(_split(spark, folder, ticks), F.col("topic"))
+    messages = encode_messages(tick_feed_records(spark, folder), F.col("topic"))
     target = FolderTarget(f"{run_folder(spark, 'published')}/topics")
     write_messages(messages, target)
     return read_published(spark, target)
