@@ -144,8 +144,10 @@ def iso_text(ts: Column) -> Column:
 
 
 def encode_record(fields: list[Column]) -> Column:
-    """JSON text of a record; null fields are omitted."""
-    return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
+    """JSON text of a record; null fields are omitted and timestamps keep
+    their microseconds (naive UTC text)."""
+    options = {"ignoreNullFields": "true", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(*fields), options)
 
 
 def encode_messages(records: DataFrame, topic: Column | str, key: str = "id", value: str = "value") -> DataFrame:
