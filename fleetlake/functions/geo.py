@@ -16,12 +16,15 @@ def _c(x: Column | str) -> Column:
 
 
 def haversine_m(lat1, lon1, lat2, lon2, radius_m: float = EARTH_RADIUS_M) -> Column:
-    """Haversine distance in metres between two positions in degrees."""
+    """Haversine distance in metres between two positions in degrees; null
+    when any coordinate is null."""
     p1, p2 = F.radians(_c(lat1)), F.radians(_c(lat2))
     dp = p2 - p1
     dl = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2.0 * radius_m) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    # Clamp rounding excess above 1 without turning a null into 1 (least would).
+    a = F.when(a > F.lit(1.0), F.lit(1.0)).otherwise(a)
+    return F.lit(2.0 * radius_m) * F.asin(F.sqrt(a))
 
 
 def unit_vector(lat, lon) -> tuple[Column, Column, Column]:

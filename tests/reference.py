@@ -491,3 +491,37 @@ def incident_records(folder, radius=10_000.0):
         out.append((p["tick_id"], p["device_id"], utc(p["ts"]), loc, True, "set", p["incident_type"],
                     p["incident_status"], desc, *extra))
     return out
+
+
+def arrived(p):
+    return p["lat"] is not None and p["lon"] is not None and p["lat"] >= 52.4862 - 0.1 and p["lon"] <= -1.8904
+
+
+def trip_summaries(folder):
+    journeys = {j["journey_id"]: j for j in table(folder, "journeys")}
+    by_j = defaultdict(list)
+    for p in ticks(folder):
+        if p["ts"] is not None:
+            by_j[p["journey_id"]].append(p)
+    out = []
+    for jid, fixes in by_j.items():
+        start = min(utc(p["ts"]) for p in fixes)
+        arr = [utc(p["ts"]) for p in fixes if arrived(p)]
+        first_arr = min(arr) if arr else None
+        kept = [p for p in fixes if first_arr is None or utc(p["ts"]) < first_arr]
+        located = sorted((p for p in kept if p["lat"] is not None and p["lon"] is not None),
+                         key=lambda p: (utc(p["ts"]), p["tick_id"]))
+        dist = sum(haversine(a["lat"], a["lon"], b["lat"], b["lon"]) for a, b in zip(located, located[1:]))
+        speeds = [p["speed"] for p in kept if p["speed"] is not None]
+        j = journeys.get(jid)
+        out.append((jid, j["device_id"] if j else None, len(kept),
+                    min((utc(p["ts"]) for p in kept), default=None), max((utc(p["ts"]) for p in kept), default=None),
+                    dist, sum(speeds) / len(speeds) if speeds else None, first_arr is not None,
+                    None if first_arr is None else (first_arr - start) // dt.timedelta(microseconds=1)))
+    return out
+
+
+def exact_quantile(values, q):
+    values = sorted(values)
+    k = math.ceil(q * len(values))
+    return values[max(k, 1) - 1]
