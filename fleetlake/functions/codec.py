@@ -103,6 +103,16 @@ def decode_json(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
+def with_decoded(df: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
+    """``df`` with the parsed struct of ``text`` added as column ``name``.
+
+    The struct is produced by a one-row generator, so the optimizer cannot
+    copy the parse into every filter that later tests one of its fields:
+    each value is parsed exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(decode_json(text, schema).alias(name)))))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object; false for null, empty, arrays,
     scalars, truncated or malformed text. ``{}`` is an object."""
@@ -119,7 +129,7 @@ def decode_feed(messages: DataFrame, topic: str, profile: str = STORED, keep: di
     schema = feed_schema(topic, profile)
     keep = keep or {}
     carried = [F.col(c).alias(f"_msg_{c}") for c in keep]
-    out = messages.select(*carried, decode_json(payload_text("value"), schema).alias("_record"))
+    out = with_decoded(messages.select(*carried, "value"), "_record", payload_text("value"), schema)
     cols = [F.col("_record").getField(f.name).alias(f.name) for f in schema.fields]
     return out.select(*[F.col(f"_msg_{c}").alias(name) for c, name in keep.items()], *cols)
 

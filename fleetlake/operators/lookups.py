@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.functions.codec import decode_json
+from fleetlake.functions.codec import with_decoded
 from fleetlake.functions.rules import congestion_level
 
 # Visibility in metres when a weather reply does not report it.
@@ -52,8 +52,8 @@ def extract_weather(responses: DataFrame) -> DataFrame:
     non-empty with a non-null ``main`` in its first element. Visibility
     defaults to 10000 when absent or not an integer.
     """
-    b = decode_json(F.col("body"), WEATHER_BODY)
-    parsed = responses.where(F.col("status") == HTTP_OK).select("id", "fetched_at", "body", b.alias("b"))
+    ok = responses.where(F.col("status") == HTTP_OK).select("id", "fetched_at", "body")
+    parsed = with_decoded(ok, "b", F.col("body"), WEATHER_BODY)
     first = F.get(F.col("b.weather"), 0)
     out = parsed.select(
         "id",
@@ -78,8 +78,8 @@ def extract_weather(responses: DataFrame) -> DataFrame:
 def traffic_flow(responses: DataFrame) -> DataFrame:
     """Status-200 traffic replies whose body holds a ``flowSegmentData``
     object, with its speeds (null when absent or not numbers)."""
-    b = decode_json(F.col("body"), TRAFFIC_BODY)
-    parsed = responses.where(F.col("status") == HTTP_OK).select("id", "fetched_at", "body", b.getField("flowSegmentData").alias("f"))
+    ok = responses.where(F.col("status") == HTTP_OK).select("id", "fetched_at", "body")
+    parsed = with_decoded(ok, "b", F.col("body"), TRAFFIC_BODY).withColumn("f", F.col("b.flowSegmentData"))
     return parsed.where(F.col("f").isNotNull()).select(
         "id",
         "fetched_at",
