@@ -20,7 +20,7 @@ OBSERVED, FALLBACK = "observed", "fallback"
 CATALOGUE_BROADCAST_ROWS = 100_000
 
 
-def with_weather(ticks: DataFrame, responses: DataFrame) -> DataFrame:
+def with_weather(ticks: DataFrame, responses: DataFrame, source_col: str = "source") -> DataFrame:
     """Ticks (with ``tick_id``) joined to their winning weather reply.
 
     Adds ``source`` and the weather measures; temperature and wind speed are
@@ -31,7 +31,7 @@ def with_weather(ticks: DataFrame, responses: DataFrame) -> DataFrame:
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.withColumns(
         {
-            "source": F.when(hit, F.lit(OBSERVED)).otherwise(F.lit(FALLBACK)),
+            source_col: F.when(hit, F.lit(OBSERVED)).otherwise(F.lit(FALLBACK)),
             "temperature": round_half_up("temperature", 1),
             "wind_speed": round_half_up("wind_speed", 1),
             "precipitation": F.lit(None).cast("double"),
@@ -40,27 +40,28 @@ def with_weather(ticks: DataFrame, responses: DataFrame) -> DataFrame:
     ).drop("_hit")
 
 
-def with_traffic(ticks: DataFrame, responses: DataFrame) -> DataFrame:
+def with_traffic(ticks: DataFrame, responses: DataFrame, source_col: str = "source") -> DataFrame:
     """Ticks joined to their winning traffic reply, graded by congestion."""
     t = best_traffic(responses).withColumn("_hit", F.lit(True))
     j = ticks.join(t, ticks["tick_id"] == t["id"], "left").drop("id")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
     return j.withColumns(
         {
-            "source": F.when(hit, F.lit(OBSERVED)).otherwise(F.lit(FALLBACK)),
+            source_col: F.when(hit, F.lit(OBSERVED)).otherwise(F.lit(FALLBACK)),
             "traffic_level": congestion_level("current_speed", "free_flow_speed"),
         }
     ).drop("_hit")
 
 
 def with_vehicle_specs(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Ticks joined through their journey to the catalogue row of its
-    ``spec_id``; unknown journeys or specs give nulls, never lost ticks.
+    """Ticks joined through their journey (``spec_id``, ``vehicle_type``) to
+    the catalogue row of its ``spec_id``; unknown journeys or specs give
+    nulls, never lost ticks.
 
     The catalogue is broadcast after a row-count check; journeys join on
     ``journey_id`` and let adaptive execution choose the strategy.
     """
-    jr = journeys.select("journey_id", "spec_id")
+    jr = journeys.select("journey_id", "spec_id", "vehicle_type")
     cat = catalogue.select("spec_id", "make", "model", "year", F.col("fuel_type"))
     cat = checked_broadcast(cat, CATALOGUE_BROADCAST_ROWS)
     with_spec = ticks.join(jr, "journey_id", "left")

@@ -10,7 +10,7 @@ Three published shapes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.rules import position_text
@@ -30,32 +30,41 @@ def incident_id(tick_id) -> F.Column:
     )
 
 
+def with_nearby_services(ticks: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """Ticks with ``nearby_services`` and ``service_types`` of the facilities
+    within the radius, searched for incident ticks only (null otherwise or
+    when none is near). Skips the radius join for the large majority of
+    ticks."""
+    incidents = ticks.where(F.col("has_incident")).select("tick_id", "lat", "lon")
+    return ticks.join(nearby_services(incidents, facilities, radius_m), "tick_id", "left")
+
+
+def incident_fields() -> dict[str, Column]:
+    """The emergency record's fields over a tick row with nearby services."""
+    inc = F.coalesce(F.col("has_incident"), F.lit(False))
+    has_near = F.col("nearby_services").isNotNull()
+    loc = position_text("lat", "lon", "location")
+    return {
+        "id": F.col("tick_id"),
+        "deviceId": F.col("device_id"),
+        "timestamp": F.col("ts"),
+        "location": loc,
+        "hasIncident": F.col("has_incident"),
+        "incidentId": F.when(inc, incident_id(F.col("tick_id"))),
+        "type": F.when(inc, F.col("incident_type")).otherwise(F.lit(NO_INCIDENT)),
+        "status": F.when(inc, F.col("incident_status")).otherwise(F.lit(NO_INCIDENT)),
+        "description": F.when(inc, F.concat(F.col("incident_type"), F.lit(INCIDENT_TEXT), loc)).otherwise(F.lit(NO_INCIDENT_TEXT)),
+        "nearbyServices": F.when(inc & has_near, F.col("nearby_services").cast("int")),
+        "serviceTypes": F.when(inc & has_near, F.col("service_types")),
+        "severity": F.when(inc & ~has_near, F.col("severity")),
+        "responseTime": F.when(inc & ~has_near, F.col("response_min")),
+    }
+
+
 def incident_records(ticks: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
     """One emergency record per tick.
 
     ``ticks`` carries ``tick_id, device_id, ts, lat, lon, has_incident,
-    incident_type, incident_status, severity, response_min``. Only incident
-    ticks are searched for facilities, which skips the radius join for the
-    large majority of ticks.
+    incident_type, incident_status, severity, response_min``.
     """
-    incidents = ticks.where(F.col("has_incident")).select("tick_id", "lat", "lon")
-    near = nearby_services(incidents, facilities, radius_m)
-    j = ticks.join(near, "tick_id", "left")
-    inc = F.coalesce(F.col("has_incident"), F.lit(False))
-    has_near = F.col("nearby_services").isNotNull()
-    loc = position_text("lat", "lon", "location")
-    return j.select(
-        F.col("tick_id").alias("id"),
-        F.col("device_id").alias("deviceId"),
-        F.col("ts").alias("timestamp"),
-        loc.alias("location"),
-        F.col("has_incident").alias("hasIncident"),
-        F.when(inc, incident_id(F.col("tick_id"))).alias("incidentId"),
-        F.when(inc, F.col("incident_type")).otherwise(F.lit(NO_INCIDENT)).alias("type"),
-        F.when(inc, F.col("incident_status")).otherwise(F.lit(NO_INCIDENT)).alias("status"),
-        F.when(inc, F.concat(F.col("incident_type"), F.lit(INCIDENT_TEXT), loc)).otherwise(F.lit(NO_INCIDENT_TEXT)).alias("description"),
-        F.when(inc & has_near, F.col("nearby_services").cast("int")).alias("nearbyServices"),
-        F.when(inc & has_near, F.col("service_types")).alias("serviceTypes"),
-        F.when(inc & ~has_near, F.col("severity")).alias("severity"),
-        F.when(inc & ~has_near, F.col("response_min")).alias("responseTime"),
-    )
+    return with_nearby_services(ticks, facilities, radius_m).select(*[c.alias(n) for n, c in incident_fields().items()])

@@ -1,127 +1,171 @@
 """Shaping the five published records of each GPS fix, and their messages.
 
 A fix becomes one record per feed; the five share ``deviceId`` and
-``timestamp`` and each is keyed by its own id. Records are encoded as JSON
-with nulls omitted and event times as naive ISO text in UTC.
+``timestamp`` and are keyed by the fix id. Records are encoded as JSON with
+nulls omitted and event times as naive ISO text in UTC.
+
+Each record is a list of field expressions over one enriched tick row (the
+tick joined to its journey and catalogue row, its winning weather and
+traffic replies and the facilities near an incident). ``split_feeds`` builds
+that row once and turns it into five records with one generator, so the
+tick table is read and shuffled once for all five feeds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.codec import EMERGENCY, GPS, TRAFFIC, VEHICLE, WEATHER, encode_record, iso_text
 from fleetlake.functions.rules import position_text, round_half_up, snapshot_key
 from fleetlake.operators.enrich import with_traffic, with_vehicle_specs, with_weather
-from fleetlake.operators.incidents import incident_records
+from fleetlake.operators.incidents import incident_fields, with_nearby_services
 
 DEFAULT_VEHICLE_TYPE = "private"
 
 
+def vehicle_fields() -> dict[str, Column]:
+    """Vehicle record: position text, rounded speed and fuel level, and the
+    catalogue's make, model, year and fuel type."""
+    return {
+        "id": F.col("tick_id"),
+        "deviceId": F.col("device_id"),
+        "timestamp": F.col("ts"),
+        "location": position_text("lat", "lon", "location"),
+        "speed": round_half_up("speed", 2),
+        "direction": F.col("heading"),
+        "make": F.col("make"),
+        "model": F.col("model"),
+        "year": F.col("year"),
+        "fuelType": F.col("fuel_type"),
+        "fuelLevel": round_half_up("fuel_level", 1),
+        "engineStatus": F.col("engine_status"),
+        "odometer": F.col("odometer"),
+    }
+
+
+def gps_fields() -> dict[str, Column]:
+    """GPS record; vehicle type from the journey, ``private`` when unknown."""
+    return {
+        "id": F.col("tick_id"),
+        "deviceId": F.col("device_id"),
+        "timestamp": F.col("ts"),
+        "speed": round_half_up("speed", 2),
+        "direction": F.col("heading"),
+        "vehicleType": F.coalesce(F.col("vehicle_type"), F.lit(DEFAULT_VEHICLE_TYPE)),
+        "coordinates": position_text("lat", "lon", "coordinates"),
+    }
+
+
+def traffic_fields(source_col: str = "source") -> dict[str, Column]:
+    """Traffic-camera record with the observed flow, or null flow fields."""
+    return {
+        "id": F.col("tick_id"),
+        "deviceId": F.col("device_id"),
+        "cameraId": F.col("camera_id"),
+        "location": position_text("lat", "lon", "location"),
+        "timestamp": F.col("ts"),
+        "snapshot": snapshot_key("camera_id", "ts"),
+        "source": F.col(source_col),
+        "trafficLevel": F.col("traffic_level"),
+        "currentSpeed": F.col("current_speed"),
+        "freeFlowSpeed": F.col("free_flow_speed"),
+        "confidence": F.col("confidence"),
+        "roadClosure": F.col("road_closure"),
+    }
+
+
+def weather_fields(source_col: str = "source") -> dict[str, Column]:
+    """Weather record from the observed weather, or null measures."""
+    return {
+        "id": F.col("tick_id"),
+        "deviceId": F.col("device_id"),
+        "timestamp": F.col("ts"),
+        "location": position_text("lat", "lon", "location"),
+        "source": F.col(source_col),
+        "temperature": F.col("temperature"),
+        "weatherCondition": F.col("weather_condition"),
+        "precipitation": F.col("precipitation"),
+        "windSpeed": F.col("wind_speed"),
+        "humidity": F.col("humidity"),
+        "airQualityIndex": F.col("air_quality_index"),
+        "pressure": F.col("pressure"),
+        "visibility": F.col("visibility"),
+    }
+
+
 def vehicle_records(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Published vehicle records: position text, rounded speed and fuel
-    level, and the catalogue's make, model, year and fuel type."""
-    j = with_vehicle_specs(ticks, journeys, catalogue)
-    return j.select(
-        F.col("tick_id").alias("id"),
-        F.col("device_id").alias("deviceId"),
-        F.col("ts").alias("timestamp"),
-        position_text("lat", "lon", "location").alias("location"),
-        round_half_up("speed", 2).alias("speed"),
-        F.col("heading").alias("direction"),
-        "make",
-        "model",
-        "year",
-        F.col("fuel_type").alias("fuelType"),
-        round_half_up("fuel_level", 1).alias("fuelLevel"),
-        F.col("engine_status").alias("engineStatus"),
-        "odometer",
-    )
+    return with_vehicle_specs(ticks, journeys, catalogue).select(*columns(vehicle_fields()))
 
 
 def gps_records(ticks: DataFrame, journeys: DataFrame) -> DataFrame:
-    """Published GPS records; vehicle type from the journey, ``private``
-    when unknown."""
     j = ticks.join(journeys.select("journey_id", "vehicle_type"), "journey_id", "left")
-    return j.select(
-        F.col("tick_id").alias("id"),
-        F.col("device_id").alias("deviceId"),
-        F.col("ts").alias("timestamp"),
-        round_half_up("speed", 2).alias("speed"),
-        F.col("heading").alias("direction"),
-        F.coalesce(F.col("vehicle_type"), F.lit(DEFAULT_VEHICLE_TYPE)).alias("vehicleType"),
-        position_text("lat", "lon", "coordinates").alias("coordinates"),
-    )
+    return j.select(*columns(gps_fields()))
 
 
 def traffic_records(ticks: DataFrame, responses: DataFrame) -> DataFrame:
-    """Published traffic-camera records with the observed flow, or a
-    fallback with null flow fields."""
-    j = with_traffic(ticks, responses)
-    return j.select(
-        F.col("tick_id").alias("id"),
-        F.col("device_id").alias("deviceId"),
-        F.col("camera_id").alias("cameraId"),
-        position_text("lat", "lon", "location").alias("location"),
-        F.col("ts").alias("timestamp"),
-        snapshot_key("camera_id", "ts").alias("snapshot"),
-        "source",
-        F.col("traffic_level").alias("trafficLevel"),
-        F.col("current_speed").alias("currentSpeed"),
-        F.col("free_flow_speed").alias("freeFlowSpeed"),
-        "confidence",
-        F.col("road_closure").alias("roadClosure"),
-    )
+    return with_traffic(ticks, responses).select(*columns(traffic_fields()))
 
 
 def weather_records(ticks: DataFrame, responses: DataFrame) -> DataFrame:
-    """Published weather records from the observed weather, or a whole
-    fallback record with null measures."""
-    j = with_weather(ticks, responses)
-    return j.select(
-        F.col("tick_id").alias("id"),
-        F.col("device_id").alias("deviceId"),
-        F.col("ts").alias("timestamp"),
-        position_text("lat", "lon", "location").alias("location"),
-        "source",
-        "temperature",
-        F.col("weather_condition").alias("weatherCondition"),
-        "precipitation",
-        F.col("wind_speed").alias("windSpeed"),
-        "humidity",
-        F.col("air_quality_index").alias("airQualityIndex"),
-        "pressure",
-        "visibility",
-    )
+    return with_weather(ticks, responses).select(*columns(weather_fields()))
+
+
+def columns(fields: dict[str, Column]) -> list[Column]:
+    return [c.alias(n) for n, c in fields.items()]
+
+
+def record_json(fields: dict[str, Column], drop: tuple[str, ...] = ()) -> Column:
+    """JSON text of a record's fields (``drop`` names left out), with the
+    event time as published: naive ISO text, no fraction when zero."""
+    return encode_record([
+        (iso_text(c) if n == "timestamp" else c).alias(n) for n, c in fields.items() if n not in drop
+    ])
 
 
 def record_values(df: DataFrame, topic: str, drop: tuple[str, ...] = ()) -> DataFrame:
-    """``topic, id, deviceId, timestamp, value``: each record as JSON text,
-    null fields omitted and the event time as naive ISO text in UTC."""
-    fields = [F.col(c) if c != "timestamp" else iso_text(F.col("timestamp")).alias("timestamp")
-              for c in df.columns if c not in drop]
+    """``topic, id, deviceId, timestamp, value`` from a record DataFrame:
+    the record as JSON text, null fields omitted."""
     return df.select(
-        F.lit(topic).alias("topic"), "id", "deviceId", "timestamp", encode_record(fields).alias("value")
+        F.lit(topic).alias("topic"), "id", "deviceId", "timestamp",
+        record_json({c: F.col(c) for c in df.columns}, drop).alias("value"),
     )
 
 
+def enriched_ticks(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame, weather: DataFrame,
+                   traffic: DataFrame, facilities: DataFrame) -> DataFrame:
+    """One wide row per tick with everything its five records need. The
+    lookups join on the tick id, so they share the tick table's partitioning."""
+    t = with_weather(ticks, weather, source_col="weather_source")
+    t = with_traffic(t, traffic, source_col="traffic_source")
+    t = with_nearby_services(t, facilities)
+    return with_vehicle_specs(t, journeys, catalogue)
+
+
 def split_feeds(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame, weather: DataFrame,
                 traffic: DataFrame, facilities: DataFrame) -> DataFrame:
     """Five records per fix, one per topic: ``topic, id, deviceId,
     timestamp, value`` where ``value`` is the record's JSON text.
 
-    The five record plans read the same ticks; Spark reuses the shared scan
-    and exchanges. Every record of a fix keeps the fix's device and time.
+    One enriched row per tick becomes five rows through ``inline``; every
+    record keeps the fix's device and event time.
     """
-    emergency = incident_records(ticks, facilities)
-    parts = [
-        record_values(vehicle_records(ticks, journeys, catalogue), VEHICLE),
-        record_values(gps_records(ticks, journeys), GPS),
-        record_values(traffic_records(ticks, traffic), TRAFFIC, drop=("source",)),
-        record_values(weather_records(ticks, weather), WEATHER, drop=("source",)),
-        record_values(emergency, EMERGENCY),
+    wide = enriched_ticks(ticks, journeys, catalogue, weather, traffic, facilities)
+    records = [
+        (VEHICLE, vehicle_fields(), ()),
+        (GPS, gps_fields(), ()),
+        (TRAFFIC, traffic_fields("traffic_source"), ("source",)),
+        (WEATHER, weather_fields("weather_source"), ("source",)),
+        (EMERGENCY, incident_fields(), ()),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rows = F.array(*[
+        F.struct(
+            F.lit(topic).alias("topic"),
+            F.col("tick_id").alias("id"),
+            F.col("device_id").alias("deviceId"),
+            F.col("ts").alias("timestamp"),
+            record_json(fields, drop).alias("value"),
+        )
+        for topic, fields, drop in records
+    ])
+    return wide.select(F.inline(rows))
