@@ -5,9 +5,10 @@ GPS fixes: a journey ends at its first arrival (the quadrant test of
 Odometry: event time and position are running sums of step increments.
 
 Per-journey values are computed with aggregates and joined back, which
-Spark pre-aggregates map-side; ordered windows are used only where the
-order itself matters (running sums, consecutive distances) and are
-partitioned by journey, whose size is bounded by the length of a trip.
+Spark pre-aggregates map-side. Ordered work (running sums, consecutive
+distances) runs in bounded pieces — blocks of steps, hours of fixes — that
+are stitched together by small per-piece totals, so one very long journey
+never lands in a single task.
 """
 
 from __future__ import annotations
@@ -19,6 +20,55 @@ from fleetlake.functions.geo import haversine_m
 from fleetlake.functions.rules import arrived_or_false, has_arrived
 
 MICRO = 1_000_000
+# Rows per block of a running sum; a window never holds more than one block.
+RUNNING_SUM_BLOCK = 4096
+# Time bucket that bounds the fixes one window orders when chaining legs.
+LEG_BUCKET = "hour"
+
+
+def running_sums(df: DataFrame, key: str, order: str, cols: dict[str, str], block: int = RUNNING_SUM_BLOCK) -> DataFrame:
+    """``df`` with running sums (current row included) of ``cols`` (source
+    column -> output name) per ``key`` in ``order``, which must be an
+    integer unique within a key.
+
+    Rows are cut into blocks of ``block`` consecutive order values: block
+    totals are pre-aggregated, prefix-summed over blocks, and added to
+    running sums within each block. No window ever holds more than one
+    block, so a key with a huge share of rows still spreads over many tasks.
+    """
+    b = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
+    totals = b.groupBy(key, "_blk").agg(*[F.sum(F.col(c).cast("long")).alias(f"_t_{c}") for c in cols])
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_blk", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                           for c in cols])
+    inside = Window.partitionBy(key, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = b.select("*", *[F.sum(F.col(c).cast("long")).over(inside).alias(f"_r_{c}") for c in cols])
+    j = run.join(offsets, [key, "_blk"], "inner")
+    return j.select(*df.columns, *[(F.col(f"_o_{c}") + F.col(f"_r_{c}")).alias(out) for c, out in cols.items()])
+
+
+def leg_distances(located: DataFrame, key: str = "journey_id", bucket: str = LEG_BUCKET) -> DataFrame:
+    """Per ``key``: the summed haversine length of the legs between
+    consecutive fixes (ordered by ts, then tick_id). Legs are chained within
+    time buckets and then across bucket boundaries, so no window orders
+    more than one bucket of one journey."""
+    b = located.withColumn("_bucket", F.date_trunc(bucket, "ts"))
+    w = Window.partitionBy(key, "_bucket").orderBy("ts", "tick_id")
+    inner = b.select(
+        key, haversine_m(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("leg_m")
+    ).groupBy(key).agg(F.sum("leg_m").alias("inner_m"))
+    ends = b.groupBy(key, "_bucket").agg(
+        F.min(F.struct("ts", "tick_id", "lat", "lon")).alias("first"),
+        F.max(F.struct("ts", "tick_id", "lat", "lon")).alias("last"),
+    )
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    prev = F.lag("last").over(wb)
+    cross = ends.select(
+        key, haversine_m(prev.getField("lat"), prev.getField("lon"), F.col("first.lat"), F.col("first.lon")).alias("leg_m")
+    ).groupBy(key).agg(F.sum("leg_m").alias("cross_m"))
+    return inner.join(cross, key, "full").select(
+        key, (F.coalesce(F.col("inner_m"), F.lit(0.0)) + F.coalesce(F.col("cross_m"), F.lit(0.0))).alias("distance_m")
+    )
 
 
 def first_arrivals(fixes: DataFrame) -> DataFrame:
@@ -61,11 +111,7 @@ def trip_summaries(fixes: DataFrame, journeys: DataFrame) -> DataFrame:
     j = timed.join(firsts, "journey_id", "left")
     kept = j.where(F.col("arrival_ts").isNull() | (F.col("ts") < F.col("arrival_ts")))
     located = kept.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    w = Window.partitionBy("journey_id").orderBy("ts", "tick_id")
-    legs = located.select(
-        "journey_id",
-        haversine_m(F.lag("lat").over(w), F.lag("lon").over(w), F.col("lat"), F.col("lon")).alias("leg_m"),
-    ).groupBy("journey_id").agg(F.sum("leg_m").alias("distance_m"))
+    legs = leg_distances(located.select("journey_id", "tick_id", "ts", "lat", "lon"))
     stats = kept.groupBy("journey_id").agg(
         F.count(F.lit(1)).alias("fixes"),
         F.min("ts").alias("first_ts"),
@@ -97,14 +143,8 @@ def step_track(steps: DataFrame, journeys: DataFrame) -> DataFrame:
 
     Steps of unknown journeys give no row; input row order plays no part.
     """
-    w = Window.partitionBy("journey_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    run = steps.select(
-        "journey_id",
-        "step",
-        F.sum(F.col("gap_s").cast("long")).over(w).alias("gap_sum_s"),
-        F.sum(F.col("d_lat_micro").cast("long")).over(w).alias("d_lat_sum"),
-        F.sum(F.col("d_lon_micro").cast("long")).over(w).alias("d_lon_sum"),
-    )
+    cols = {"gap_s": "gap_sum_s", "d_lat_micro": "d_lat_sum", "d_lon_micro": "d_lon_sum"}
+    run = running_sums(steps.select("journey_id", "step", *cols), "journey_id", "step", cols).drop(*cols)
     jr = journeys.select("journey_id", "start_ts", "origin_lat", "origin_lon")
     j = run.join(jr, "journey_id", "inner")
     lat = F.col("origin_lat") + F.col("d_lat_sum").cast("double") / F.lit(float(MICRO))
