@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.functions.codec import MESSAGE_SCHEMA
 
@@ -46,15 +47,23 @@ class KafkaSource:
 
 @dataclass(frozen=True)
 class FileSource:
-    """A folder of Parquet files holding landed messages of any topics.
+    """A folder of Parquet files holding landed messages.
 
     ``glob`` selects files in the folder (a streaming file source needs a
     folder, not a single file). New files are picked up as they appear.
+    With ``by_topic`` the folder holds one sub-folder per topic
+    (``topic=<name>``, as the folder sink writes them) and each feed's query
+    lists and reads only its own sub-folder; otherwise every query reads the
+    whole folder and keeps its topic's rows.
     """
 
     folder: str
     glob: str = "*.parquet"
     max_per_trigger: int | None = DEFAULT_MAX_PER_TRIGGER
+    by_topic: bool = False
+
+    def path(self, topic: str | None) -> str:
+        return f"{self.folder}/topic={topic}" if self.by_topic and topic else self.folder
 
     def reader_options(self) -> dict[str, str]:
         opts = {"pathGlobFilter": self.glob}
@@ -65,12 +74,17 @@ class FileSource:
 
 MessageSource = KafkaSource | FileSource
 
+_WITHOUT_TOPIC = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "topic"])
+
 
 def read_messages(spark: SparkSession, source: MessageSource, topic: str) -> DataFrame:
     """A streaming DataFrame of one topic's messages."""
     if isinstance(source, KafkaSource):
         df = spark.readStream.format("kafka").options(**source.reader_options(topic)).load()
         return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
+    if source.by_topic:
+        df = spark.readStream.schema(_WITHOUT_TOPIC).options(**source.reader_options()).parquet(source.path(topic))
+        return df.select(F.lit(topic).alias("topic"), *_WITHOUT_TOPIC.fieldNames())
     df = spark.readStream.schema(MESSAGE_SCHEMA).options(**source.reader_options()).parquet(source.folder)
     return df.where(F.col("topic") == topic)
 
@@ -81,5 +95,8 @@ def read_messages_batch(spark: SparkSession, source: MessageSource, topic: str |
         opts = {k: v for k, v in source.reader_options(topic).items() if k != "maxOffsetsPerTrigger"}
         df = spark.read.format("kafka").options(**opts).load()
         return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
+    if source.by_topic and topic:
+        df = spark.read.schema(_WITHOUT_TOPIC).option("pathGlobFilter", source.glob).parquet(source.path(topic))
+        return df.select(F.lit(topic).alias("topic"), *_WITHOUT_TOPIC.fieldNames())
     df = spark.read.schema(MESSAGE_SCHEMA).option("pathGlobFilter", source.glob).parquet(source.folder)
     return df if topic is None else df.where(F.col("topic") == topic)

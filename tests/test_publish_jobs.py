@@ -45,3 +45,18 @@ def test_split_feeds_five_records_per_fix(spark, folder):
     assert per_fix.where((F.col("n") != 5) | (F.col("t") != 5)).count() == 0
     same = df.groupBy("id").agg(F.count_distinct("deviceId").alias("d"), F.count_distinct("timestamp").alias("s"))
     assert same.where((F.col("d") > 1) | (F.col("s") > 1)).count() == 0
+
+
+def test_published_topics_ingest_back(spark, folder, scratch):
+    from fleetlake.sources.lake import Lake
+    from fleetlake.sources.messages import FileSource
+    from fleetlake.streaming.ingest import lake_rows, run_ingestion
+    from fleetlake.streaming.sink import FolderTarget, write_messages
+
+    target = FolderTarget(os.path.join(scratch, "topics"))
+    write_messages(read_messages_table(spark, folder), target)
+    lake = Lake(os.path.join(scratch, "lake"))
+    run_ingestion(spark, FileSource(target.root, by_topic=True), lake, FEED_TOPICS)
+    from fleetlake.plans import ingest
+
+    assert spark_rows(lake_rows(spark, lake, FEED_TOPICS)) == spark_rows(ingest.ingest_all_feeds(spark, folder))
