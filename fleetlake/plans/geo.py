@@ -78,6 +78,35 @@ def incident_records_of_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return incident_records(ticks, fac, DEFAULT_RADIUS_M)
 
 
+_LOCATION = """CASE WHEN t.lat IS NULL OR t.lon IS NULL THEN NULL ELSE
+  '(' || CAST(ROUND(CAST(CAST(t.lat AS VARCHAR) AS DECIMAL(38,12)), 6) AS DECIMAL(20,6))::VARCHAR || ', '
+  || CAST(ROUND(CAST(CAST(t.lon AS VARCHAR) AS DECIMAL(38,12)), 6) AS DECIMAL(20,6))::VARCHAR || ')' END"""
+
+INCIDENT_RECORDS_SQL = f"""
+WITH f AS ({FACILITIES_SQL}),
+t AS (SELECT DISTINCT tick_id, device_id, ts, lat, lon, has_incident, incident_type, incident_status,
+             severity, response_min FROM positions),
+d AS (SELECT t.tick_id, f.amenity, {_HAVERSINE} AS distance_m
+      FROM t CROSS JOIN f WHERE t.has_incident AND t.lat IS NOT NULL AND t.lon IS NOT NULL),
+n AS (SELECT tick_id, COUNT(*) AS c, list_sort(list_distinct(list(amenity))) AS kinds
+      FROM d WHERE distance_m <= 10000 GROUP BY tick_id),
+h AS (SELECT t.*, n.c, n.kinds, sha256('incident:' || t.tick_id) AS digest, {_LOCATION} AS loc
+      FROM t LEFT JOIN n ON n.tick_id = t.tick_id)
+SELECT tick_id AS id, device_id AS "deviceId", ts AS "timestamp", loc AS location, has_incident AS "hasIncident",
+       CASE WHEN has_incident THEN substr(digest, 1, 8) || '-' || substr(digest, 9, 4) || '-' || substr(digest, 13, 4)
+            || '-' || substr(digest, 17, 4) || '-' || substr(digest, 21, 12) END AS "incidentId",
+       CASE WHEN has_incident THEN incident_type ELSE 'None' END AS type,
+       CASE WHEN has_incident THEN incident_status ELSE 'None' END AS status,
+       CASE WHEN has_incident THEN incident_type || ' incident reported near ' || loc
+            ELSE 'No incidents reported' END AS description,
+       CASE WHEN has_incident AND c IS NOT NULL THEN CAST(c AS INTEGER) END AS "nearbyServices",
+       CASE WHEN has_incident AND c IS NOT NULL THEN kinds END AS "serviceTypes",
+       CASE WHEN has_incident AND c IS NULL THEN severity END AS severity,
+       CASE WHEN has_incident AND c IS NULL THEN response_min END AS "responseTime"
+FROM h
+"""
+
+
 def nearest_facility(spark: SparkSession, folder: str) -> DataFrame:
     """Nearest facility to every fix with a position, at any distance. The
     search groups by tick id, so resent fixes need no separate dedupe."""

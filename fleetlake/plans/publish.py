@@ -101,3 +101,7 @@ def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     target = FolderTarget(f"{run_folder(spark, 'topic-sink')}/topics")
     write_messages(read_messages_table(spark, folder), target)
     return read_published(spark, target)
+
+
+# Routing changes nothing: the messages read back equal the input rows.
+TOPIC_SINK_SQL = "SELECT topic, key, value FROM feed_messages"

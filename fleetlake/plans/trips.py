@@ -59,6 +59,29 @@ def trip_summaries(spark: SparkSession, folder: str) -> DataFrame:
     return summaries(fixes, read_table(spark, folder, JOURNEYS))
 
 
+_HAVERSINE_LEG = """2 * 6371008.8 * asin(sqrt(least(1.0,
+    pow(sin((radians(lat) - radians(plat)) / 2), 2)
+  + cos(radians(plat)) * cos(radians(lat)) * pow(sin((radians(lon) - radians(plon)) / 2), 2))))"""
+
+TRIP_SUMMARIES_SQL = f"""
+WITH p AS (SELECT DISTINCT tick_id, journey_id, ts, lat, lon, speed FROM positions WHERE ts IS NOT NULL),
+a AS (SELECT journey_id, MIN(ts) AS start_ts, MIN(CASE WHEN {_ARRIVED} THEN ts END) AS arrival_ts
+      FROM p GROUP BY journey_id),
+k AS (SELECT p.* FROM p JOIN a ON p.journey_id = a.journey_id WHERE a.arrival_ts IS NULL OR p.ts < a.arrival_ts),
+l AS (SELECT journey_id, lat, lon, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon
+      FROM k WHERE lat IS NOT NULL AND lon IS NOT NULL
+      WINDOW w AS (PARTITION BY journey_id ORDER BY ts, tick_id)),
+d AS (SELECT journey_id, SUM({_HAVERSINE_LEG}) AS distance_m FROM l WHERE plat IS NOT NULL GROUP BY journey_id),
+s AS (SELECT journey_id, COUNT(*) AS fixes, MIN(ts) AS first_ts, MAX(ts) AS last_ts, AVG(speed) AS avg_speed
+      FROM k GROUP BY journey_id)
+SELECT a.journey_id, j.device_id, COALESCE(s.fixes, 0) AS fixes, s.first_ts, s.last_ts,
+       COALESCE(d.distance_m, 0.0) AS distance_m, s.avg_speed, a.arrival_ts IS NOT NULL AS arrived,
+       epoch_us(a.arrival_ts) - epoch_us(a.start_ts) AS duration_us
+FROM a LEFT JOIN s ON s.journey_id = a.journey_id LEFT JOIN d ON d.journey_id = a.journey_id
+LEFT JOIN journeys j ON j.journey_id = a.journey_id
+"""
+
+
 def running_event_time(spark: SparkSession, folder: str) -> DataFrame:
     """Per odometry step: journey start plus the running sum of gaps."""
     use_utc(spark)
