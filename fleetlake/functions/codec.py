@@ -119,6 +119,13 @@ def is_json_object(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull()
 
 
+def flatten(df: DataFrame, column: str) -> DataFrame:
+    """Lift the fields of struct ``column`` to top-level columns, next to
+    the other columns."""
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, f"{column}.*")
+
+
 def decode_feed(messages: DataFrame, topic: str, profile: str = STORED, keep: dict[str, str] | None = None) -> DataFrame:
     """Decode message values of one feed into its typed columns.
 

@@ -119,6 +119,49 @@ def nearby_services(points: DataFrame, facilities: DataFrame, radius_m: float =
     )
 
 
+def nearby_services_per_row(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
+                            broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
+    """``points`` with ``nearby_services`` and ``service_types`` computed row
+    by row, without an aggregation, so it also runs on a stream.
+
+    The static facilities are gathered into one array per cube cell (each
+    facility copied to its 27 neighbouring cells); every point left-joins
+    its own cell's array, keeps the facilities within the radius with
+    ``filter`` and counts them with ``size``. Points without any keep null.
+    Cell arrays are bounded by the facilities near one cell; the table of
+    arrays is broadcast only after a row-count check.
+    """
+    size = cell_size(radius_m)
+    px, py, pz = cell_of("lat", "lon", size)
+    pts = points.withColumns({"_cx": px, "_cy": py, "_cz": pz})
+    qx, qy, qz = cell_of("lat", "lon", size)
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    fac = facilities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"), "amenity").alias("f"),
+        qx.alias("_qx"), qy.alias("_qy"), qz.alias("_qz"),
+    )
+    cells = (
+        fac.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps)).withColumn("_dz", F.explode(steps))
+        .groupBy((F.col("_qx") + F.col("_dx")).alias("_cx"), (F.col("_qy") + F.col("_dy")).alias("_cy"),
+                 (F.col("_qz") + F.col("_dz")).alias("_cz"))
+        .agg(F.collect_list("f").alias("_cands"))
+    )
+    cells = checked_broadcast(cells, broadcast_rows)
+    j = pts.join(cells, ["_cx", "_cy", "_cz"], "left")
+    near = F.filter(
+        F.col("_cands"),
+        lambda f: haversine_m(F.col("lat"), F.col("lon"), f.getField("lat"), f.getField("lon")) <= F.lit(radius_m),
+    )
+    n = F.size(near)
+    kinds = F.array_sort(F.array_distinct(F.transform(near, lambda f: f.getField("amenity"))))
+    has = F.col("_cands").isNotNull() & (n > 0)
+    return j.select(
+        *points.columns,
+        F.when(has, n.cast("long")).alias("nearby_services"),
+        F.when(has, kinds).alias("service_types"),
+    )
+
+
 def coverage_gaps(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                   point_key: str = "tick_id") -> DataFrame:
     """Points with coordinates that have no facility within the radius."""

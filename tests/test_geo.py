@@ -102,3 +102,30 @@ def test_facility_filter(spark):
     df = spark.createDataFrame(nodes, "node_id long, lat double, lon double, tags map<string,string>")
     got = sorted((r.node_id, r.amenity) for r in emergency_facilities(df).collect())
     assert got == [(1, "animal_hospital"), (3, "hospital;clinic"), (4, "unknown"), (9, "fire_station")]
+
+
+def test_nearby_services_per_row_equals_grouped(spark):
+    _, _, p, q = _frames(spark)
+    grouped = {r.tick_id: (r.nearby_services, tuple(r.service_types)) for r in nearby_services(p, q, 20_000.0).collect()}
+    from fleetlake.operators.geo import nearby_services_per_row
+
+    rows = nearby_services_per_row(p, q, 20_000.0).collect()
+    assert len(rows) == p.count()
+    per_row = {r.tick_id: (r.nearby_services, tuple(r.service_types)) for r in rows if r.nearby_services is not None}
+    assert per_row == grouped
+
+
+def test_nearby_services_per_row_on_a_stream(spark, scratch):
+    import os
+
+    from fleetlake.operators.geo import nearby_services_per_row
+
+    pts, _, p, q = _frames(spark)
+    p.write.parquet(os.path.join(scratch, "points"))
+    stream = spark.readStream.schema(p.schema).parquet(os.path.join(scratch, "points"))
+    query = (nearby_services_per_row(stream, q, 20_000.0).writeStream.format("memory").queryName("near_rows")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = {r.tick_id: r.nearby_services for r in spark.table("near_rows").collect() if r.nearby_services}
+    want = {r.tick_id: r.nearby_services for r in nearby_services(p, q, 20_000.0).collect()}
+    assert got == want
