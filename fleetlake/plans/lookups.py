@@ -102,6 +102,23 @@ def camera_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def camera_hourly_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per camera and UTC hour of the fix: observed readings by congestion
+    grade, the camera profile as a time series."""
+    use_utc(spark)
+    ticks = distinct_ticks(read_table(spark, folder, POSITIONS)).where(F.col("ts").isNotNull())
+    j = with_traffic(ticks.select("tick_id", "camera_id", "ts"), read_table(spark, folder, TRAFFIC_RESPONSES))
+    j = j.where(F.col("source") == OBSERVED)
+
+    def n(level):
+        return F.sum(F.when(F.col("traffic_level") == level, 1).otherwise(0)).cast("long")
+
+    return j.groupBy("camera_id", F.date_trunc("hour", "ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("observed"), n(HEAVY).alias("heavy"), n(MODERATE).alias("moderate"),
+        n(LIGHT).alias("light"),
+    )
+
+
 def fleet_mix_by_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Journeys and distinct devices per catalogue fuel type and vehicle type."""
     use_utc(spark)

@@ -63,6 +63,12 @@ def rows(df: pd.DataFrame, digits: int = 6) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+def sql_rows(con, sql: str, digits: int = 6) -> list[tuple]:
+    """Rows of a DuckDB query, with Python types kept (dates stay dates)."""
+    out = [tuple(_norm(v, digits) for v in r) for r in con.sql(sql).fetchall()]
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 def spark_rows(sdf, digits: int = 6) -> list[tuple]:
     return rows(pd.DataFrame([tuple(r) for r in sdf.collect()], columns=sdf.columns), digits)
 

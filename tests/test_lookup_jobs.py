@@ -145,3 +145,15 @@ def test_incident_records(spark, folder):
     same(masked, ref.incident_records(folder))
     issued = [r["incidentId"] for r in ids if r["incidentId"] is not None]
     assert len(issued) == len(set(issued))
+
+
+def test_camera_hourly_congestion(spark, folder):
+    ts = {p["tick_id"]: p["ts"] for p in ref.ticks(folder)}
+    g = defaultdict(lambda: [0, 0, 0, 0])
+    for tick, cam, src, cur, free, conf, closed, level in ref.traffic_enrich(folder):
+        if src != "observed" or ts[tick] is None:
+            continue
+        a = g[(cam, ref.utc(ts[tick]).replace(minute=0, second=0, microsecond=0))]
+        a[0] += 1
+        a[{"HEAVY": 1, "MODERATE": 2, "LIGHT": 3}[level]] += 1
+    same(lookups.camera_hourly_congestion(spark, folder), [(c, h, *a) for (c, h), a in g.items()])
