@@ -119,8 +119,27 @@ def nearby_services(points: DataFrame, facilities: DataFrame, radius_m: float =
     )
 
 
+def facility_cells(facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M) -> DataFrame:
+    """Facilities gathered into one candidate array per cube cell: each
+    facility is listed in the 27 cells around its own."""
+    size = cell_size(radius_m)
+    qx, qy, qz = cell_of("lat", "lon", size)
+    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    fac = facilities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"), "amenity").alias("f"),
+        qx.alias("_qx"), qy.alias("_qy"), qz.alias("_qz"),
+    )
+    return (
+        fac.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps)).withColumn("_dz", F.explode(steps))
+        .groupBy((F.col("_qx") + F.col("_dx")).alias("_cx"), (F.col("_qy") + F.col("_dy")).alias("_cy"),
+                 (F.col("_qz") + F.col("_dz")).alias("_cz"))
+        .agg(F.collect_list("f").alias("_cands"))
+    )
+
+
 def nearby_services_per_row(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
-                            broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
+                            broadcast_rows: int = FACILITY_BROADCAST_ROWS, cells: DataFrame | None = None,
+                            only_when=None) -> DataFrame:
     """``points`` with ``nearby_services`` and ``service_types`` computed row
     by row, without an aggregation, so it also runs on a stream.
 
@@ -129,25 +148,17 @@ def nearby_services_per_row(points: DataFrame, facilities: DataFrame, radius_m:
     its own cell's array, keeps the facilities within the radius with
     ``filter`` and counts them with ``size``. Points without any keep null.
     Cell arrays are bounded by the facilities near one cell; the table of
-    arrays is broadcast only after a row-count check.
+    arrays is broadcast only after a row-count check (or as given in
+    ``cells``). ``only_when`` limits the search to rows where it is true.
     """
     size = cell_size(radius_m)
     px, py, pz = cell_of("lat", "lon", size)
     pts = points.withColumns({"_cx": px, "_cy": py, "_cz": pz})
-    qx, qy, qz = cell_of("lat", "lon", size)
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    fac = facilities.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
-        F.struct(F.col("lat").alias("lat"), F.col("lon").alias("lon"), "amenity").alias("f"),
-        qx.alias("_qx"), qy.alias("_qy"), qz.alias("_qz"),
-    )
-    cells = (
-        fac.withColumn("_dx", F.explode(steps)).withColumn("_dy", F.explode(steps)).withColumn("_dz", F.explode(steps))
-        .groupBy((F.col("_qx") + F.col("_dx")).alias("_cx"), (F.col("_qy") + F.col("_dy")).alias("_cy"),
-                 (F.col("_qz") + F.col("_dz")).alias("_cz"))
-        .agg(F.collect_list("f").alias("_cands"))
-    )
-    cells = checked_broadcast(cells, broadcast_rows)
+    if cells is None:
+        cells = checked_broadcast(facility_cells(facilities, radius_m), broadcast_rows)
     j = pts.join(cells, ["_cx", "_cy", "_cz"], "left")
+    if only_when is not None:
+        j = j.withColumn("_cands", F.when(only_when, F.col("_cands")))
     near = F.filter(
         F.col("_cands"),
         lambda f: haversine_m(F.col("lat"), F.col("lon"), f.getField("lat"), f.getField("lon")) <= F.lit(radius_m),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import haversine_m
 from fleetlake.functions.rules import arrived_or_false, has_arrived
+from fleetlake.session import materialize, run_folder
 
 MICRO = 1_000_000
 # Rows per block of a running sum; a window never holds more than one block.
@@ -106,7 +107,11 @@ def trip_summaries(fixes: DataFrame, journeys: DataFrame) -> DataFrame:
     """Per journey up to arrival: kept fixes, time span, distance along
     consecutive fixes with coordinates (ordered by ts, then tick_id), mean
     speed, whether it arrived and the trip duration."""
-    timed = fixes.where(F.col("ts").isNotNull())
+    cols = ["tick_id", "journey_id", "ts", "lat", "lon", "speed"]
+    timed = fixes.where(F.col("ts").isNotNull()).select(*cols)
+    # Four aggregations read the fixes; write them once so the upstream
+    # dedupe and scan are not repeated for each.
+    timed = materialize(timed, f"{run_folder(fixes.sparkSession, 'trip-fixes')}/fixes")
     firsts = first_arrivals(timed)
     j = timed.join(firsts, "journey_id", "left")
     kept = j.where(F.col("arrival_ts").isNull() | (F.col("ts") < F.col("arrival_ts")))
