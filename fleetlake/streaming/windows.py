@@ -201,10 +201,10 @@ def session_partial(gap: str = "10 minutes", bucket: str = "hour") -> Callable[[
     return partial
 
 
-def merge_sessions(partials: DataFrame, gap_s: int = 600) -> DataFrame:
-    """Merge partial sessions of each device whose start follows the latest
-    end seen so far by at most ``gap_s`` seconds."""
-    w = Window.partitionBy("deviceId").orderBy("session_start", "session_end")
+def merge_sessions(partials: DataFrame, gap_s: int = 600, keys: tuple[str, ...] = ("deviceId",)) -> DataFrame:
+    """Merge partial sessions of each key whose start follows the latest end
+    seen so far by at most ``gap_s`` seconds."""
+    w = Window.partitionBy(*keys).orderBy("session_start", "session_end")
     prev_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     starts = prev_end.isNull() | (
         F.unix_micros("session_start") - F.unix_micros(prev_end) > F.lit(gap_s * 1_000_000)
@@ -212,7 +212,7 @@ def merge_sessions(partials: DataFrame, gap_s: int = 600) -> DataFrame:
     numbered = partials.withColumn("_new", starts.cast("int")).withColumn(
         "_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    return numbered.groupBy("deviceId", "_sid").agg(
+    return numbered.groupBy(*keys, "_sid").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("records").cast("long").alias("records"),

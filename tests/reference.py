@@ -525,3 +525,17 @@ def exact_quantile(values, q):
     values = sorted(values)
     k = math.ceil(q * len(values))
     return values[max(k, 1) - 1]
+
+
+def feed_gaps(folder: str, gap=dt.timedelta(minutes=10)) -> list[tuple]:
+    by = defaultdict(list)
+    for feed, _, dev, ts in all_feeds(folder):
+        if dev is not None and ts is not None:
+            by[(dev, feed)].append(ts)
+    out = []
+    for (dev, feed), times in by.items():
+        times.sort()
+        for a, b in zip(times, times[1:]):
+            if b - a > gap:
+                out.append((dev, feed, a, b, (b - a) // dt.timedelta(microseconds=1)))
+    return out

@@ -91,3 +91,7 @@ def test_device_speed_sliding_windows(spark, folder):
 
 def test_device_activity_sessions(spark, folder):
     same(windows.device_activity_sessions(spark, folder), ref.sessions(folder))
+
+
+def test_feed_gap_report(spark, folder):
+    same(feeds.feed_gap_report(spark, folder), ref.feed_gaps(folder))
