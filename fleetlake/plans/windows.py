@@ -9,7 +9,6 @@ over the whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetlake.functions.codec import FULL, GPS, STORED, TRAFFIC, VEHICLE, WEATHER
 from fleetlake.plans.ingest import landed_messages

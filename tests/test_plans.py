@@ -1,8 +1,6 @@
 """Plan shape: no Python UDFs anywhere, no shuffle in ingestion, no
 nested-loop join in the radius search."""
 
-import os
-
 import pytest
 
 from fleetlake.functions.codec import FEED_TOPICS, FULL
