@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.functions.codec import MESSAGE_SCHEMA
+from fleetlake.functions.codec import FEED_TOPICS, MESSAGE_SCHEMA
 
 # Default micro-batch cap per topic.
 DEFAULT_MAX_PER_TRIGGER = 100
@@ -89,6 +89,24 @@ def read_messages(spark: SparkSession, source: MessageSource, topic: str) -> Dat
     return df.where(F.col("topic") == topic)
 
 
+def read_all_messages(spark: SparkSession, source: MessageSource, topics: tuple[str, ...] | None = None) -> DataFrame:
+    """One stream of the messages of several topics (all five feeds by
+    default)."""
+    topics = tuple(topics or FEED_TOPICS)
+    if isinstance(source, KafkaSource):
+        opts = source.reader_options(",".join(topics))
+        df = spark.readStream.format("kafka").options(**opts).load()
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
+    if source.by_topic:
+        parts = [read_messages(spark, source, t) for t in topics]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+    df = spark.readStream.schema(MESSAGE_SCHEMA).options(**source.reader_options()).parquet(source.folder)
+    return df.where(F.col("topic").isin(*topics))
+
+
 def read_messages_batch(spark: SparkSession, source: MessageSource, topic: str | None = None) -> DataFrame:
     """The same messages as a bounded batch DataFrame."""
     if isinstance(source, KafkaSource):

@@ -67,3 +67,20 @@ def test_failure_of_one_feed_is_raised(spark, scratch):
 
     with pytest.raises(Exception, match="broken feed"):
         run_ingestion(spark, FileSource(landing), lake, ["gps_data", "vehicle_data"], transform=explode_gps)
+
+
+def test_quarantine_splits_every_message_once(spark, sf001, scratch):
+    from fleetlake.plans.ingest import landed_messages
+    from fleetlake.sources.messages import read_all_messages
+    from fleetlake.sources.tables import read_messages_table
+    from fleetlake.streaming.ingest import await_all
+    from fleetlake.streaming.quarantine import start_quarantine
+
+    q, c = os.path.join(scratch, "quarantine"), os.path.join(scratch, "clean")
+    stream = read_all_messages(spark, landed_messages(sf001))
+    await_all(spark, [start_quarantine(stream, q, c, os.path.join(scratch, "ckpt"), available_now=True)])
+    bad = spark.read.parquet(q)
+    clean = spark.read.schema("partition int, offset long, key binary, value binary, timestamp timestamp, "
+                              "topic string").parquet(c)
+    assert bad.count() + clean.count() == read_messages_table(spark, sf001).count()
+    assert bad.where("reason is null").count() == 0
