@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.codec import COMMON_SCHEMA, FEED_TOPICS, STORED, decode_feed
@@ -87,12 +88,15 @@ def ingest(spark: SparkSession, source: MessageSource, lake: Lake, feeds: Iterab
     return queries
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_s: int = 10) -> None:
     """Wait for every query; the failure of any one stops the others and
-    is raised."""
+    is raised. Terminations of other queries in the session are ignored."""
     try:
         while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination()
+            try:
+                spark.streams.awaitAnyTermination(poll_s)
+            except StreamingQueryException:
+                pass
             spark.streams.resetTerminated()
             for q in queries:
                 if not q.isActive and q.exception() is not None:
