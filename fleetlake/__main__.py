@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> None:
     src.add_argument("--files", help="folder of landed message files")
     i.add_argument("--lake", required=True, help="lake root (any Hadoop URI)")
     i.add_argument("--by-topic", action="store_true", help="the files folder holds one sub-folder per topic")
+    i.add_argument("--glob", default="*.parquet", help="file name pattern of landed message files")
     i.add_argument("--profile", choices=[STORED, FULL], default=STORED)
     i.add_argument("--feeds", nargs="*", default=list(FEED_TOPICS))
     i.add_argument("--max-per-trigger", type=int, default=DEFAULT_MAX_PER_TRIGGER)
@@ -48,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "ingest":
         source = (KafkaSource(args.kafka, max_per_trigger=args.max_per_trigger) if args.kafka
-                  else FileSource(args.files, max_per_trigger=args.max_per_trigger, by_topic=args.by_topic))
+                  else FileSource(args.files, glob=args.glob, max_per_trigger=args.max_per_trigger,
+                             by_topic=args.by_topic))
         queries = ingest(spark, source, Lake(args.lake), args.feeds, args.profile,
                          available_now=args.once, processing_time=args.trigger)
         await_all(spark, queries)
