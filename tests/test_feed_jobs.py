@@ -7,7 +7,7 @@ import pytest
 
 from fleetlake.functions.codec import FEED_TOPICS, FULL, STORED
 from fleetlake.plans import feeds, ingest, windows
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.compare import diff, rows, spark_rows
 
 

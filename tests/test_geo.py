@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from fleetlake.operators.geo import coverage_gaps, emergency_facilities, nearby_services, nearest_place, radius_join
-from tests.reference import haversine
+from tests.brute_force import haversine
 
 
 def _points(seed, n, centres):

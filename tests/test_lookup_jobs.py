@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import geo, lookups, publish, rules
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.compare import diff, rows, spark_rows
 
 

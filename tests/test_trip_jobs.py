@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from fleetlake.plans import trips
-from tests import reference as ref
+from tests import brute_force as ref
 from tests.compare import diff, rows, spark_rows
 
 

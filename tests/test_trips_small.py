@@ -5,7 +5,7 @@ import datetime as dt
 import random
 
 from fleetlake.operators.trips import leg_distances, running_sums
-from tests.reference import haversine
+from tests.brute_force import haversine
 
 
 def test_running_sums_across_blocks(spark):
