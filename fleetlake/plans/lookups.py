@@ -84,6 +84,25 @@ def lookup_fallback_rates(spark: SparkSession, folder: str) -> DataFrame:
     return agg.withColumn("weather_fallback", F.col("ticks") - F.col("weather_observed"))
 
 
+def journey_lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per journey: distinct fixes and how many got a valid weather or
+    traffic reply, with the observed shares, to find journeys whose lookups
+    failed."""
+    use_utc(spark)
+    ticks = distinct_ticks(read_table(spark, folder, POSITIONS)).select("tick_id", "journey_id")
+    w = extract_weather(read_table(spark, folder, WEATHER_RESPONSES)).select(F.col("id").alias("tick_id")).distinct()
+    t = extract_traffic(read_table(spark, folder, TRAFFIC_RESPONSES)).select(F.col("id").alias("tick_id")).distinct()
+    j = ticks.join(w.withColumn("_w", F.lit(1)), "tick_id", "left").join(t.withColumn("_t", F.lit(1)), "tick_id", "left")
+    agg = j.groupBy("journey_id").agg(
+        F.count(F.lit(1)).alias("fixes"), F.count("_w").alias("weather_observed"), F.count("_t").alias("traffic_observed")
+    )
+    return agg.select(
+        "journey_id", "fixes", "weather_observed", "traffic_observed",
+        (F.col("weather_observed") / F.col("fixes")).alias("weather_share"),
+        (F.col("traffic_observed") / F.col("fixes")).alias("traffic_share"),
+    )
+
+
 def camera_traffic_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per camera: observed readings by congestion grade and closures."""
     use_utc(spark)

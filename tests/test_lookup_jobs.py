@@ -157,3 +157,16 @@ def test_camera_hourly_congestion(spark, folder):
         a[0] += 1
         a[{"HEAVY": 1, "MODERATE": 2, "LIGHT": 3}[level]] += 1
     same(lookups.camera_hourly_congestion(spark, folder), [(c, h, *a) for (c, h), a in g.items()])
+
+
+def test_journey_lookup_coverage(spark, folder):
+    w = {r["id"] for r in ref.table(folder, "weather_responses") if ref.weather_measures(r)}
+    t = {r["id"] for r in ref.table(folder, "traffic_responses") if ref.traffic_measures(r)}
+    g = defaultdict(lambda: [0, 0, 0])
+    for p in ref.ticks(folder):
+        a = g[p["journey_id"]]
+        a[0] += 1
+        a[1] += p["tick_id"] in w
+        a[2] += p["tick_id"] in t
+    exp = [(j, a[0], a[1], a[2], a[1] / a[0], a[2] / a[0]) for j, a in g.items()]
+    same(lookups.journey_lookup_coverage(spark, folder), exp)
