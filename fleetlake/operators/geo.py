@@ -108,11 +108,29 @@ def radius_join(
     )
 
 
+def small_facility_cells(facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
+                         max_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame | None:
+    """The per-cell candidate arrays, marked for broadcast, when a row count
+    proves them small; None otherwise."""
+    cells = facility_cells(facilities, radius_m)
+    return F.broadcast(cells) if cells.limit(max_rows + 1).count() <= max_rows else None
+
+
 def nearby_services(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
-                    point_key: str = "tick_id") -> DataFrame:
+                    point_key: str = "tick_id", broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
     """Per point with at least one facility in the radius: the count of such
-    facilities and the sorted distinct set of their amenities."""
-    pairs = radius_join(points, facilities, radius_m, point_key=point_key, place_cols=("amenity",))
+    facilities and the sorted distinct set of their amenities.
+
+    With a small facility map every point filters its cell's broadcast
+    candidates in place (no shuffle of the points); otherwise the radius
+    pairs are grouped by point.
+    """
+    cells = small_facility_cells(facilities, radius_m, broadcast_rows)
+    if cells is not None:
+        rows = nearby_services_per_row(points.select(point_key, "lat", "lon"), facilities, radius_m, cells=cells)
+        return rows.where(F.col("nearby_services").isNotNull()).select(point_key, "nearby_services", "service_types")
+    pairs = radius_join(points, facilities, radius_m, point_key=point_key, place_cols=("amenity",),
+                        broadcast_rows=broadcast_rows)
     return pairs.groupBy(point_key).agg(
         F.count(F.lit(1)).alias("nearby_services"),
         F.array_sort(F.collect_set("amenity")).alias("service_types"),
@@ -174,10 +192,15 @@ def nearby_services_per_row(points: DataFrame, facilities: DataFrame, radius_m:
 
 
 def coverage_gaps(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
-                  point_key: str = "tick_id") -> DataFrame:
+                  point_key: str = "tick_id", broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
     """Points with coordinates that have no facility within the radius."""
-    covered = radius_join(points, facilities, radius_m, point_key=point_key).select(point_key).distinct()
     located = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    cells = small_facility_cells(facilities, radius_m, broadcast_rows)
+    if cells is not None:
+        rows = nearby_services_per_row(located, facilities, radius_m, cells=cells)
+        return rows.where(F.col("nearby_services").isNull()).select(*located.columns)
+    covered = radius_join(points, facilities, radius_m, point_key=point_key,
+                          broadcast_rows=broadcast_rows).select(point_key).distinct()
     return located.join(covered, point_key, "left_anti")
 
 

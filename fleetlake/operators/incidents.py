@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from fleetlake.functions.rules import position_text
 from fleetlake.operators.geo import (
     DEFAULT_RADIUS_M,
-    FACILITY_BROADCAST_ROWS,
-    facility_cells,
     nearby_services,
     nearby_services_per_row,
+    small_facility_cells,
 )
 
 NO_INCIDENT = "None"
@@ -41,11 +40,11 @@ def with_nearby_services(ticks: DataFrame, facilities: DataFrame, radius_m: floa
     within the radius, searched for incident ticks only (null otherwise or
     when none is near). Skips the radius join for the large majority of
     ticks."""
-    cells = facility_cells(facilities, radius_m)
-    if cells.limit(FACILITY_BROADCAST_ROWS + 1).count() <= FACILITY_BROADCAST_ROWS:
+    cells = small_facility_cells(facilities, radius_m)
+    if cells is not None:
         # Small facility map: each incident tick filters its cell's broadcast
         # candidates in place, so the ticks are read once and not shuffled.
-        return nearby_services_per_row(ticks, facilities, radius_m, cells=F.broadcast(cells),
+        return nearby_services_per_row(ticks, facilities, radius_m, cells=cells,
                                        only_when=F.coalesce(F.col("has_incident"), F.lit(False)))
     incidents = ticks.where(F.col("has_incident")).select("tick_id", "lat", "lon")
     return ticks.join(nearby_services(incidents, facilities, radius_m), "tick_id", "left")

@@ -3,6 +3,7 @@ the poles, the antimeridian and points on the radius."""
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators.geo import coverage_gaps, emergency_facilities, nearby_services, nearest_place, radius_join
@@ -60,7 +61,8 @@ def test_radius_join_plans_an_equi_join(spark):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_nearby_services_and_gaps(spark):
+@pytest.mark.parametrize("broadcast_rows", [2_000_000, 1])
+def test_nearby_services_and_gaps(spark, broadcast_rows):
     pts, places, p, q = _frames(spark)
     near = _brute(pts, places, 20_000.0)
     kinds = {n: a for n, _, _, a in places}
@@ -68,9 +70,10 @@ def test_nearby_services_and_gaps(spark):
     for (t, n) in near:
         c, s = want.get(t, (0, set()))
         want[t] = (c + 1, s | {kinds[n]})
-    got = {r.tick_id: (r.nearby_services, tuple(r.service_types)) for r in nearby_services(p, q, 20_000.0).collect()}
+    got = {r.tick_id: (r.nearby_services, tuple(r.service_types))
+           for r in nearby_services(p, q, 20_000.0, broadcast_rows=broadcast_rows).collect()}
     assert got == {t: (c, tuple(sorted(s))) for t, (c, s) in want.items()}
-    gaps = {r.tick_id for r in coverage_gaps(p, q, 20_000.0).collect()}
+    gaps = {r.tick_id for r in coverage_gaps(p, q, 20_000.0, broadcast_rows=broadcast_rows).collect()}
     assert gaps == {t for t, la, _ in pts if la is not None} - set(want)
 
 
