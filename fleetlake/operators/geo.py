@@ -111,24 +111,22 @@ def radius_join(
 def small_facility_cells(facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                          max_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame | None:
     """The per-cell candidate arrays, marked for broadcast, when a row count
-    proves them small; None otherwise."""
-    cells = facility_cells(facilities, radius_m)
-    return F.broadcast(cells) if cells.limit(max_rows + 1).count() <= max_rows else None
+    proves them small; None otherwise. Each facility lists itself in 27
+    cells, so counting the facilities bounds the arrays' total size without
+    building them first."""
+    bound = max_rows // 27
+    if facilities.limit(bound + 1).count() > bound:
+        return None
+    return F.broadcast(facility_cells(facilities, radius_m))
 
 
 def nearby_services(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                     point_key: str = "tick_id", broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
     """Per point with at least one facility in the radius: the count of such
-    facilities and the sorted distinct set of their amenities.
-
-    With a small facility map every point filters its cell's broadcast
-    candidates in place (no shuffle of the points); otherwise the radius
-    pairs are grouped by point.
+    facilities and the sorted distinct set of their amenities, grouped from
+    the radius pairs (the join and distance test run in generated code;
+    ``nearby_services_per_row`` is the aggregation-free form for streams).
     """
-    cells = small_facility_cells(facilities, radius_m, broadcast_rows)
-    if cells is not None:
-        rows = nearby_services_per_row(points.select(point_key, "lat", "lon"), facilities, radius_m, cells=cells)
-        return rows.where(F.col("nearby_services").isNotNull()).select(point_key, "nearby_services", "service_types")
     pairs = radius_join(points, facilities, radius_m, point_key=point_key, place_cols=("amenity",),
                         broadcast_rows=broadcast_rows)
     return pairs.groupBy(point_key).agg(
@@ -181,9 +179,12 @@ def nearby_services_per_row(points: DataFrame, facilities: DataFrame, radius_m:
         F.col("_cands"),
         lambda f: haversine_m(F.col("lat"), F.col("lon"), f.getField("lat"), f.getField("lon")) <= F.lit(radius_m),
     )
-    n = F.size(near)
-    kinds = F.array_sort(F.array_distinct(F.transform(near, lambda f: f.getField("amenity"))))
-    has = F.col("_cands").isNotNull() & (n > 0)
+    # Evaluate the candidate filter once per row: a one-row generator keeps
+    # later filters and projections from repeating it.
+    j = j.select(*points.columns, F.inline(F.array(F.struct(near.alias("_near")))))
+    n = F.size("_near")
+    kinds = F.array_sort(F.array_distinct(F.transform("_near", lambda f: f.getField("amenity"))))
+    has = F.col("_near").isNotNull() & (n > 0)
     return j.select(
         *points.columns,
         F.when(has, n.cast("long")).alias("nearby_services"),
@@ -195,10 +196,6 @@ def coverage_gaps(points: DataFrame, facilities: DataFrame, radius_m: float = DE
                   point_key: str = "tick_id", broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
     """Points with coordinates that have no facility within the radius."""
     located = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    cells = small_facility_cells(facilities, radius_m, broadcast_rows)
-    if cells is not None:
-        rows = nearby_services_per_row(located, facilities, radius_m, cells=cells)
-        return rows.where(F.col("nearby_services").isNull()).select(*located.columns)
     covered = radius_join(points, facilities, radius_m, point_key=point_key,
                           broadcast_rows=broadcast_rows).select(point_key).distinct()
     return located.join(covered, point_key, "left_anti")
