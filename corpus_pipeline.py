@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.llm import decontamination, jobs, language_id, simhash, source_mix, suffix_dedup
 from fleetlake.session import materialize, run_folder
@@ -30,7 +31,7 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return docs.join(copies.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _as_text(kept: pd.Series) -> pd.Series:
     """Text of what is left; characters of which only a part is left go too."""
     return kept.map(lambda b: b.decode("utf-8", "ignore"))

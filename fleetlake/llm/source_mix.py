@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-@F.pandas_udf("long")
+@F.pandas_udf(T.LongType())
 def _count_words(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: len(t.split())).astype("int64")
 
