@@ -10,6 +10,8 @@ UTC) or a number of epoch seconds.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,8 +79,12 @@ COMMON_SCHEMA = T.StructType(
     [T.StructField("id", _S), T.StructField("deviceId", _S), T.StructField("timestamp", _TS)]
 )
 
-# JSON options: naive times are UTC whatever the session zone.
-_JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
+# Only standard JSON: no single quotes, no NaN or Infinity.
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A full ISO date and time, with an optional fraction and zone.
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+_ISO_ZONE = r"(Z|:\d{2}.*[+-]\d{2}(:?\d{2})?)$"
 
 
 def feed_schema(topic: str, profile: str = STORED) -> T.StructType:
@@ -99,8 +105,36 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def decode_json(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct, permissively (see module docs)."""
-    return F.from_json(text, schema, _JSON_OPTIONS)
+    """Parse the text of exactly one JSON object into a struct (see module
+    docs); anything before or after the object makes it malformed."""
+    times = {f.name for f in schema.fields if f.dataType == _TS}
+    raw = T.StructType([T.StructField(f.name, T.VariantType() if f.name in times else f.dataType) for f in schema.fields])
+
+    def typed(record: Column) -> Column:
+        if not times:
+            return record
+        return F.struct(*((_time(record[f.name]) if f.name in times else record[f.name]).alias(f.name) for f in schema.fields))
+
+    return _only_element(text, raw, typed)
+
+
+def _only_element(text: Column, element: T.DataType, typed: Callable[[Column], Column]) -> Column:
+    """The text parsed as the one element of a list. It is parsed once,
+    however often ``typed`` refers to the element."""
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(element), _JSON_OPTIONS)
+    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, typed(F.get(found, F.lit(0))))), F.lit(0))
+
+
+def _time(value: Column) -> Column:
+    """An instant from full ISO text, UTC without a zone, or from a number of
+    epoch seconds; null for anything else."""
+    text = F.try_variant_get(value, "$", "string")
+    zoned = F.when(text.rlike(_ISO_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    seconds = F.try_variant_get(value, "$", "decimal(20,6)")
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "STRING", F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))).when(
+        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.timestamp_micros((seconds * 1_000_000).cast("long"))
+    )
 
 
 def with_decoded(df: DataFrame, name: str, text: Column, schema: T.StructType) -> DataFrame:
@@ -116,7 +150,7 @@ def with_decoded(df: DataFrame, name: str, text: Column, schema: T.StructType) -
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object; false for null, empty, arrays,
     scalars, truncated or malformed text. ``{}`` is an object."""
-    return F.json_object_keys(text).isNotNull()
+    return F.coalesce(_only_element(text, T.MapType(_S, _S), lambda found: found.isNotNull()), F.lit(False))
 
 
 def flatten(df: DataFrame, column: str) -> DataFrame:

@@ -25,7 +25,8 @@ WEATHER_BODY = T.StructType(
             T.StructField("humidity", T.IntegerType()),
             T.StructField("pressure", T.IntegerType()),
         ])),
-        T.StructField("weather", T.ArrayType(T.StructType([T.StructField("main", T.StringType())]))),
+        # Only the first element counts, so later ones may have any shape.
+        T.StructField("weather", T.VariantType()),
         T.StructField("wind", T.StructType([T.StructField("speed", T.DoubleType())])),
         T.StructField("visibility", T.IntegerType()),
     ]
@@ -54,13 +55,14 @@ def extract_weather(responses: DataFrame) -> DataFrame:
     """
     ok = responses.where(F.col("status") == HTTP_OK).select("id", "fetched_at", "body")
     parsed = with_decoded(ok, "b", F.col("body"), WEATHER_BODY)
-    first = F.get(F.col("b.weather"), 0)
+    condition = F.try_variant_get("b.weather", "$[0].main", "string")
+    is_text = F.schema_of_variant(F.try_variant_get("b.weather", "$[0].main", "variant")) == "STRING"
     out = parsed.select(
         "id",
         "fetched_at",
         "body",
         F.col("b.main.temp").alias("temperature"),
-        first.getField("main").alias("weather_condition"),
+        F.when(is_text, condition).alias("weather_condition"),
         F.col("b.main.humidity").alias("humidity"),
         F.col("b.main.pressure").alias("pressure"),
         F.col("b.wind.speed").alias("wind_speed"),

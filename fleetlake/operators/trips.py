@@ -81,11 +81,13 @@ def first_arrivals(fixes: DataFrame) -> DataFrame:
     )
 
 
-def until_arrival(fixes: DataFrame) -> DataFrame:
+def until_arrival(fixes: DataFrame, resent: DataFrame | None = None) -> DataFrame:
     """Fixes strictly before their journey's first arrival; all fixes of a
-    journey that never arrives. Fixes need a non-null ``ts``."""
+    journey that never arrives. Fixes need a non-null ``ts``. The arrivals
+    can be taken from ``resent``, the fixes before copies were removed:
+    copies change no minimum, and removing them takes a shuffle."""
     timed = fixes.where(F.col("ts").isNotNull())
-    firsts = first_arrivals(timed).select("journey_id", "arrival_ts")
+    firsts = first_arrivals((fixes if resent is None else resent).where(F.col("ts").isNotNull())).select("journey_id", "arrival_ts")
     j = timed.join(firsts, "journey_id", "left")
     return j.where(F.col("arrival_ts").isNull() | (F.col("ts") < F.col("arrival_ts"))).drop("arrival_ts")
 

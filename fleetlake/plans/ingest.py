@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.codec import EMERGENCY, FEED_TOPICS, FULL, GPS, STORED, TRAFFIC, VEHICLE, WEATHER, feed_schema
 from fleetlake.functions.rules import congestion_level
-from fleetlake.session import run_folder, use_utc
+from fleetlake.session import is_folder, run_folder, use_utc
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.messages import DEFAULT_MAX_PER_TRIGGER, FileSource
-from fleetlake.sources.tables import FEED_MESSAGES
+from fleetlake.sources.tables import FEED_MESSAGES, table_path
 from fleetlake.streaming.ingest import feed_stream, lake_rows, run_ingestion, await_all, write_feed
 
 
-def landed_messages(folder: str, max_per_trigger: int | None = DEFAULT_MAX_PER_TRIGGER) -> FileSource:
-    """The folder's landed messages as a streaming file source."""
+def landed_messages(spark: SparkSession, folder: str, max_per_trigger: int | None = DEFAULT_MAX_PER_TRIGGER) -> FileSource:
+    """The folder's landed messages as a streaming file source, whether the
+    table is one file or a folder of part files."""
+    table = table_path(folder, FEED_MESSAGES)
+    if is_folder(spark, table):
+        return FileSource(table, max_per_trigger=max_per_trigger)
     return FileSource(folder.rstrip("/"), glob=f"{FEED_MESSAGES}.parquet", max_per_trigger=max_per_trigger)
 
 
@@ -29,7 +33,7 @@ def ingest_feed(spark: SparkSession, folder: str, topic: str, profile: str = STO
     """Ingest one feed into a new lake and return its stored table."""
     use_utc(spark)
     lake = Lake(run_folder(spark, f"lake-{topic}"))
-    run_ingestion(spark, landed_messages(folder), lake, [topic], profile)
+    run_ingestion(spark, landed_messages(spark, folder), lake, [topic], profile)
     return lake.read(spark, topic, feed_schema(topic, profile))
 
 
@@ -88,7 +92,7 @@ def ingest_all_feeds(spark: SparkSession, folder: str) -> DataFrame:
     lake tables by feed and common fields."""
     use_utc(spark)
     lake = Lake(run_folder(spark, "lake"))
-    run_ingestion(spark, landed_messages(folder), lake, FEED_TOPICS)
+    run_ingestion(spark, landed_messages(spark, folder), lake, FEED_TOPICS)
     return lake_rows(spark, lake, FEED_TOPICS)
 
 
@@ -98,7 +102,7 @@ def traffic_congestion_counts(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     lake = Lake(run_folder(spark, "lake-graded"))
     graded = feed_stream(
-        spark, landed_messages(folder), TRAFFIC, FULL,
+        spark, landed_messages(spark, folder), TRAFFIC, FULL,
         extra={"gradedLevel": congestion_level("currentSpeed", "freeFlowSpeed")},
     )
     lake.check_resumable(spark, TRAFFIC)
@@ -112,7 +116,7 @@ def lake_partition_by_event_date(spark: SparkSession, folder: str) -> DataFrame:
     in its own event date. Date-bounded reads prune other partitions."""
     use_utc(spark)
     lake = Lake(run_folder(spark, "lake-dated"))
-    dated = feed_stream(spark, landed_messages(folder), VEHICLE, STORED,
+    dated = feed_stream(spark, landed_messages(spark, folder), VEHICLE, STORED,
                         extra={"event_date": F.to_date("timestamp")})
     lake.check_resumable(spark, VEHICLE)
     await_all(spark, [write_feed(dated.select("id", "deviceId", "timestamp", "speed", "event_date"), lake,

@@ -25,7 +25,7 @@ def _fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def cut_at_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Fixes strictly before their journey's first arrival."""
-    return until_arrival(_fixes(spark, folder)).select("tick_id", "journey_id", "ts", "lat", "lon")
+    return until_arrival(_fixes(spark, folder), read_table(spark, folder, POSITIONS)).select("tick_id", "journey_id", "ts", "lat", "lon")
 
 
 _ARRIVED = "COALESCE(lat >= 52.4862 - 0.1 AND lon <= -1.8904, FALSE)"
@@ -41,7 +41,7 @@ WHERE a.arrival_ts IS NULL OR p.ts < a.arrival_ts
 
 def trip_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Per journey: event time from the first fix to the first arrival."""
-    return durations(_fixes(spark, folder))
+    return durations(read_table(spark, folder, POSITIONS))
 
 
 TRIP_DURATIONS_SQL = f"""

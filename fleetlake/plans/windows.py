@@ -23,7 +23,7 @@ from fleetlake.streaming.upsert import read_state, start_device_state
 def _run_partials(spark: SparkSession, folder: str, topic: str, profile: str, partial, schema, name: str) -> DataFrame:
     use_utc(spark)
     root = run_folder(spark, name)
-    stream = feed_stream(spark, landed_messages(folder), topic, profile)
+    stream = feed_stream(spark, landed_messages(spark, folder), topic, profile)
     q = win.start_partials(stream, partial, f"{root}/partials", f"{root}/checkpoint", available_now=True)
     await_all(spark, [q])
     return win.read_partials(spark, f"{root}/partials", schema)
@@ -62,7 +62,7 @@ def latest_device_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each device's newest vehicle reading, upserted per micro-batch."""
     use_utc(spark)
     root = run_folder(spark, "device-state")
-    msgs = read_messages(spark, landed_messages(folder), VEHICLE)
+    msgs = read_messages(spark, landed_messages(spark, folder), VEHICLE)
     decoded = with_event_time(decode_feed(msgs, VEHICLE, STORED, keep={"timestamp": "broker_ts"}))
     q = start_device_state(decoded, f"{root}/state", f"{root}/checkpoint", available_now=True)
     await_all(spark, [q])

@@ -69,6 +69,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any Hadoop file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def check_resumable(spark: SparkSession, results: str, checkpoint: str) -> None:
+    """Refuse stored results whose checkpoint is missing: a new checkpoint
+    would start its batch numbers again and so lose or double rows."""
+    if has_files(spark, results) and not has_files(spark, checkpoint):
+        raise RuntimeError(f"{results} exists without its checkpoint {checkpoint}; restore the checkpoint or choose a new folder")
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder holding at least one entry."""
     if not path_exists(spark, path):

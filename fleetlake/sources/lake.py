@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import has_files
+from fleetlake.session import check_resumable
 
 
 @dataclass(frozen=True)
@@ -37,11 +37,7 @@ class Lake:
 
     def check_resumable(self, spark: SparkSession, name: str) -> None:
         """Refuse a table that has data but no checkpoint."""
-        if has_files(spark, self.data(name)) and not has_files(spark, self.checkpoint(name)):
-            raise RuntimeError(
-                f"lake table {self.data(name)} exists without its checkpoint {self.checkpoint(name)}; "
-                "restore the checkpoint or choose a new lake root"
-            )
+        check_resumable(spark, self.data(name), self.checkpoint(name))
 
     def read(self, spark: SparkSession, name: str, schema=None) -> DataFrame:
         """A lake table as written by the streaming sink (committed files only)."""
@@ -50,7 +46,7 @@ class Lake:
 
 
 def s3a_options(endpoint: str, path_style: bool = True, attempts: int = 5, retry_limit: int = 10,
-                connection_timeout_ms: int = 10_000) -> dict[str, str]:
+                connection_timeout_ms: int = 10_000, committer: str = "magic") -> dict[str, str]:
     """Hadoop S3A settings for an object-store lake root. Credentials come
     from Hadoop's credential providers, never from code."""
     return {
@@ -58,5 +54,6 @@ def s3a_options(endpoint: str, path_style: bool = True, attempts: int = 5, retry
         "fs.s3a.path.style.access": str(path_style).lower(),
         "fs.s3a.attempts.maximum": str(attempts),
         "fs.s3a.retry.limit": str(retry_limit),
+        "fs.s3a.committer.name": committer,
         "fs.s3a.connection.timeout": str(connection_timeout_ms),
     }

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.operators.feeds import feed_messages_only, with_quarantine_reason
+from fleetlake.session import check_resumable
 
 
 def start_quarantine(messages: DataFrame, quarantine: str, clean: str, checkpoint: str,
@@ -31,6 +32,8 @@ def start_quarantine(messages: DataFrame, quarantine: str, clean: str, checkpoin
         finally:
             tagged.unpersist()
 
+    for results in (quarantine, clean):
+        check_resumable(messages.sparkSession, results, checkpoint)
     w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)

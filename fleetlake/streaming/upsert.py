@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.session import path_exists
+from fleetlake.session import check_resumable, path_exists
 
 _VERSION = re.compile(r"^version=(\d+)$")
 
@@ -70,6 +70,7 @@ def start_device_state(stream: DataFrame, root: str, checkpoint: str, available_
         merged = fresh if prev is None else newest_per_device(prev.unionByName(fresh))
         merged.write.mode("overwrite").parquet(f"{root}/version={batch_id}")
 
+    check_resumable(stream.sparkSession, root, checkpoint)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.rules import congestion_level
-from fleetlake.session import path_exists
+from fleetlake.session import check_resumable, path_exists
 
 BATCH_COLUMN = "batch_id"
 
@@ -36,6 +36,7 @@ def start_partials(stream: DataFrame, partial: Callable[[DataFrame], DataFrame],
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         partial(batch).write.mode("overwrite").parquet(f"{store}/{BATCH_COLUMN}={batch_id}")
 
+    check_resumable(stream.sparkSession, store, checkpoint)
     w = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)

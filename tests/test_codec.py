@@ -74,3 +74,29 @@ def test_encoding_round_trips(spark):
     assert "vehicleType" not in text.first()["v"]
     back = text.select(decode_json(F.col("v"), schema).alias("r")).select("r.*").first()
     assert tuple(back) == rec
+
+
+def test_json_values_are_read_strictly(spark):
+    """Made-up values: odd times, text for numbers and text around objects."""
+    cases = {
+        '{"id": "a", "timestamp": "12:30"}': ("a", None, None),
+        '{"id": "a", "timestamp": "2025"}': ("a", None, None),
+        '{"id": "a", "timestamp": "2025-03-04"}': ("a", None, None),
+        '{"id": "a", "timestamp": "2025-03-04T12:30:00"}': ("a", "2025-03-04 12:30:00", None),
+        '{"id": "a", "timestamp": "2025-03-04T12:30:00.25+02:00"}': ("a", "2025-03-04 10:30:00.25", None),
+        '{"id": "a", "timestamp": 1741082400}': ("a", "2025-03-04 10:00:00", None),
+        '{"id": "a", "timestamp": 1741082400.5}': ("a", "2025-03-04 10:00:00.5", None),
+        '{"id": "a", "speed": "NaN"}': ("a", None, None),
+        '{"id": "a", "speed": 3}': ("a", None, 3.0),
+        '{"id": "a"} junk': (None, None, None),
+        '{"id": "a"}{"id": "b"}': (None, None, None),
+        '{"id": "a"}, {"id": "b"}': (None, None, None),
+        "{'id': 'a'}": (None, None, None),
+        '[{"id": "a"}]': (None, None, None),
+        "": (None, None, None),
+    }
+    df = spark.createDataFrame([(i, t, t.encode()) for i, t in enumerate(cases)], "n int, text string, value binary")
+    got = decode_feed(df, "gps_data", keep={"text": "text"}).selectExpr("text", "id", "cast(timestamp as string) as ts", "speed").collect()
+    assert {r["text"]: (r["id"], r["ts"], r["speed"]) for r in got} == cases
+    objects = {r["text"] for r in df.where(is_json_object(df["text"])).collect()}
+    assert objects == {t for t, expected in cases.items() if expected[0]}

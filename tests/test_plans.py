@@ -29,7 +29,7 @@ def test_no_python_udf_or_nested_loop(spark, sf0001, job):
 
 @pytest.mark.parametrize("topic", FEED_TOPICS)
 def test_ingestion_does_not_shuffle(spark, sf0001, topic):
-    df = feed_stream(spark, landed_messages(sf0001), topic, FULL)
+    df = feed_stream(spark, landed_messages(spark, sf0001), topic, FULL)
     text = df._jdf.queryExecution().toString()
     assert "Exchange" not in text and "Aggregate" not in text and "Join" not in text
 

@@ -77,7 +77,7 @@ def test_quarantine_splits_every_message_once(spark, sf001, scratch):
     from fleetlake.streaming.quarantine import start_quarantine
 
     q, c = os.path.join(scratch, "quarantine"), os.path.join(scratch, "clean")
-    stream = read_all_messages(spark, landed_messages(sf001))
+    stream = read_all_messages(spark, landed_messages(spark, sf001))
     await_all(spark, [start_quarantine(stream, q, c, os.path.join(scratch, "ckpt"), available_now=True)])
     bad = spark.read.parquet(q)
     clean = spark.read.schema("partition int, offset long, key binary, value binary, timestamp timestamp, "
