@@ -83,7 +83,8 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     met = materialize(met, f"{folder}/met")
 
     # Where the fingerprints met: their places, with all words that a run around them can have.
-    suspects = documents.select("doc_id", "text").join(met.where(F.size("known") > 0).select("doc_id", "known"), "doc_id")
+    # The suspects grow with the corpus, so they are never broadcast.
+    suspects = documents.select("doc_id", "text").join(met.where(F.size("known") > 0).select("doc_id", "known").hint("merge"), "doc_id")
     suspects = suspects.select("doc_id", "known", split_words("text").alias("words")).withColumn("hashes", word_hashes("words"))
 
     def places(size: int) -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import expected_sample, letter_matrix, number_words, sums_by_text
+from fleetlake.llm.words import TEXTS_AT_ONCE, expected_sample, letter_matrix, number_words, slices, sums_by_text
 
 UNDETERMINED = "und"
 
@@ -154,7 +154,7 @@ def fit_languages(labelled: DataFrame, pieces: Iterable[str], id_col: str = "doc
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             vocabulary, chances = shared.value
             total = np.zeros_like(chances)
-            for batch in batches:
+            for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
                 words, numbers, lengths = number_words(batch.column("text").to_pylist())
                 spoken = np.repeat([languages.index(x) for x in batch.column("lang").to_pylist()], lengths)
                 times = np.zeros((len(words), len(languages)))
@@ -182,8 +182,8 @@ def identify_language(df: DataFrame, model: LanguageModel, text_col: str = "text
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            language, score = shared.value.predict(texts)
-            yield pd.DataFrame({"lang_pred": language, "score": score})
+            found = [shared.value.predict(part) for part in slices(texts)]
+            yield pd.DataFrame({"lang_pred": [x for f in found for x in f[0]], "score": [x for f in found for x in f[1]]})
 
     judged = df.withColumn("_judged", predict(F.coalesce(F.col(text_col), F.lit(""))))
     return judged.withColumns({"lang_pred": F.col("_judged.lang_pred"), "score": F.col("_judged.score")}).drop("_judged")

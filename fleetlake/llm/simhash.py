@@ -140,6 +140,8 @@ def near_duplicates(df: DataFrame, bits: int = 4, id_col: str = "doc_id") -> Dat
     links = dealt.repartition("turn", "stretch").select("turn", "key", "node").mapInArrow(link, "a long, b long")
     members = connected_components(links)
     named = distinct.join(members, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    # Written first, so that a fingerprint that many rows share can be split over tasks.
+    named = materialize(named, run_folder(df.sparkSession, "fingerprint-components"))
     return rows.join(named, "fingerprint").select(id_col, "fingerprint", "component_id")
 
 

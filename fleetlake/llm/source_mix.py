@@ -37,9 +37,9 @@ def sainte_lague(votes: Sequence[float], seats: int, most: Sequence[int]) -> lis
     shares, so its steps depend on the number of parties, not of seats.
     """
     total = float(sum(votes)) or 1.0
-    shares = [min(m, round(v / total * seats)) for v, m in zip(votes, most, strict=True)]
-    while sum(shares) > seats:
-        shares[min((i for i, s in enumerate(shares) if s), key=lambda i: votes[i] / (2 * shares[i] - 1))] -= 1
+    # Rounding adds half a seat per party at most, so this never gives too many.
+    sure = max(0.0, seats - len(votes) / 2)
+    shares = [min(m, round(v / total * sure)) for v, m in zip(votes, most, strict=True)]
     heap = [(-v / (2 * s + 1), i) for i, (v, s, m) in enumerate(zip(votes, shares, most, strict=True)) if v > 0 and s < m]
     heapq.heapify(heap)
     for _ in range(seats - sum(shares)):

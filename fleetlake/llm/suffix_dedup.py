@@ -34,6 +34,10 @@ PART = 20
 # Bytes of text that are hashed at a time.
 CHUNK = 1 << 20
 BLOCK = 400_000
+# Texts whose smallest hashes are merged before they travel.
+BATCH = 3_000
+# Document groups for each shuffle partition; a worker holds one at a time.
+GROUPS = 4
 COMMON_BITS = 22
 
 BYTE_HASHES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
@@ -317,12 +321,16 @@ def remove_repeats(df: DataFrame, length: int = 50, id_col: str = "doc_id", text
     documents = df.withColumns({
         "_id": F.coalesce(F.col(id_col), F.lit(2**63 - 1)).cast("long"),
         "_text": F.coalesce(F.col(text_col), F.lit("")).cast("binary"),
-        "_group": F.pmod(F.xxhash64(id_col), F.lit(parts)).cast("int"),
+        "_group": F.pmod(F.xxhash64(id_col), F.lit(GROUPS * parts)).cast("int"),
     })
     texts = documents.select("_group", "_id", "_text")
     common = spark.sparkContext.broadcast(_common_parts(expected_sample(texts, sample_rows, "_id"), sample_rows))
 
-    asked = texts.select("_group", "_text").mapInArrow(lambda batches: (_batch(_ask(b, length, parts), ASKED) for b in batches), ASKED)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (b.slice(at, BATCH) for b in batches for at in range(0, b.num_rows, BATCH)):
+            yield _batch(_ask(part, length, parts), ASKED)
+
+    asked = texts.select("_group", "_text").mapInArrow(ask, ASKED)
     answers = materialize(asked.repartitionById(parts, F.col("part")).mapInArrow(_answer, "_group int, hashes binary"), f"{folder}/answers")
 
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:

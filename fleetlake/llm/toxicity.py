@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import LETTERS, expected_sample, letter_matrix, number_words
+from fleetlake.llm.words import LETTERS, expected_sample, letter_matrix, number_words, slices
 from fleetlake.session import checked_broadcast, materialize, run_folder
 
 # Stems of fewer letters must match exactly.
@@ -237,6 +237,6 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text",
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(shared.value.scores(list(texts)), dtype="float64")
+            yield pd.Series([x for part in slices(texts) for x in shared.value.scores(part)], dtype="float64")
 
     return df.withColumn(to, score(F.coalesce(F.col(text_col), F.lit(""))))

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,16 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+# Texts whose distinct words are held at a time.
+TEXTS_AT_ONCE = 1_500
+
+
+def slices(texts: pd.Series) -> Iterator[list[str]]:
+    """``texts`` in parts that bound a worker's memory."""
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield list(texts.iloc[at : at + TEXTS_AT_ONCE])
+
+
 def number_words(texts: Iterable[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct lower-case words of ``texts``; the numbers of all their
     words in order; and how many of those each text has."""
