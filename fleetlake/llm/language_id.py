@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import TEXTS_AT_ONCE, expected_sample, letter_matrix, number_words, slices, sums_by_text
+from fleetlake.llm.words import TEXTS_AT_ONCE, expected_sample, letter_matrix, number_words, slices, small_batches, sums_by_text
 
 UNDETERMINED = "und"
 
@@ -141,6 +141,7 @@ def fit_languages(labelled: DataFrame, pieces: Iterable[str], id_col: str = "doc
     also has ``text``. It is fitted on about ``fit_rows`` rows, chosen by a
     hash of their id; rows with a null text or language are left out."""
     spark = labelled.sparkSession
+    small_batches(spark)
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     languages = sorted(r["lang"] for r in labelled.select("lang").distinct().limit(max_languages + 1).collect())
     if len(languages) > max_languages:
@@ -177,6 +178,7 @@ def identify_language(df: DataFrame, model: LanguageModel, text_col: str = "text
     the language ``und`` and score 0. Columns of ``df`` with one of the two
     names are replaced; all rows stay, repeated ones too.
     """
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.words import small_batches
 from fleetlake.session import materialize, run_folder
 
 SEED = 42
@@ -44,6 +45,7 @@ def fingerprint(text: bytes, shingle: int) -> int:
 
 def add_fingerprints(df: DataFrame, shingle: int = 4, text_col: str = "text", to: str = "fingerprint") -> DataFrame:
     """``df`` with the fingerprint of each whole text as a long in ``to``."""
+    small_batches(df.sparkSession)
 
     @F.pandas_udf("long")
     def hashed(texts: pd.Series) -> pd.Series:

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.llm.words import small_batches
+
 @F.pandas_udf(T.LongType())
 def _count_words(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: len(t.split())).astype("int64")
@@ -82,6 +84,7 @@ def mix_sources(
     which refuses more than ``max_sources``.
     """
     spark = df.sparkSession
+    small_batches(spark)
     new = ["source_size", "target", "taken"]
     df = df.drop(*new).withColumn("_size", F.coalesce(F.col(size_col), F.lit(0)).cast("long"))
     totals = df.groupBy(F.col(source_col).alias("_source")).agg(F.sum("_size").alias("n")).limit(max_sources + 1).collect()

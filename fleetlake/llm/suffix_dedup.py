@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.llm.words import expected_sample
+from fleetlake.llm.words import expected_sample, small_batches
 from fleetlake.session import materialize, run_folder
 
 PART = 20
@@ -313,6 +313,7 @@ def remove_repeats(df: DataFrame, length: int = 50, id_col: str = "doc_id", text
     and columns with one of the four names are replaced.
     """
     spark = df.sparkSession
+    small_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_folder(spark, "repeats")
     new = [T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]

@@ -18,6 +18,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.words import small_batches
+
 # A word with the blanks before it, blanks alone, or a line feed.
 PRE_TOKENS = re.compile(r" *[^ \n]+| +|\n")
 
@@ -83,6 +85,7 @@ def count_tokens(df: DataFrame, model: bytes, text_col: str = "text", to: str =
     special token is added, and their names inside a text are ordinary text.
     Null and empty texts have no tokens. A column named ``to`` is replaced.
     """
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast((model, whole_tokens(model)))
 
     @F.pandas_udf("long")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import LETTERS, expected_sample, letter_matrix, number_words, slices
+from fleetlake.llm.words import LETTERS, expected_sample, letter_matrix, number_words, slices, small_batches
 from fleetlake.session import checked_broadcast, materialize, run_folder
 
 # Stems of fewer letters must match exactly.
@@ -161,6 +161,7 @@ def fit_toxicity(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id", fi
     the ``max_stems`` most frequent ones are used.
     """
     spark = labels.sparkSession
+    small_batches(spark)
     sample = expected_sample(labels.select(id_col, F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)"), fit_rows, id_col)
     rows = texts.join(checked_broadcast(sample), id_col).select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
     rows = materialize(rows, run_folder(spark, "toxicity-sample"))
@@ -232,6 +233,7 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text",
     Every word of a text counts. Null and empty texts get the score of a text
     without a match. A column named ``to`` is replaced; all rows stay.
     """
+    small_batches(df.sparkSession)
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -7,17 +7,25 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Runs of letters of any script.
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-# Texts whose distinct words are held at a time.
+# Texts that a worker gets, and whose distinct words it holds, at a time.
 TEXTS_AT_ONCE = 1_500
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Lets the session send texts, which are long, to workers in batches of
+    at most TEXTS_AT_ONCE rows; a smaller setting stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= TEXTS_AT_ONCE:
+        spark.conf.set(name, TEXTS_AT_ONCE)
+
+
 def slices(texts: pd.Series) -> Iterator[list[str]]:
     """``texts`` in parts that bound a worker's memory."""
     for at in range(0, len(texts), TEXTS_AT_ONCE):
