@@ -52,7 +52,7 @@ COVERED = np.dtype([("row", "<i4"), ("start", "<i4"), ("n", "u1")])
 
 def part_hashes(text: np.ndarray) -> np.ndarray:
     """A hash of the PART bytes from each place on."""
-    sizes, whole = {1: BYTE_HASHES[text]}, None
+    sizes = {1: BYTE_HASHES[text]}
     for n in (1, 2, 4, 8):
         sizes[2 * n] = sizes[n][:-n] * FACTOR + (sizes[n][n:] ^ sizes[n][n:] >> np.uint64(29))
     whole = sizes[16][: -PART + 16] * FACTOR + sizes[4][16:]
