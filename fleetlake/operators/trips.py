@@ -13,7 +13,7 @@ never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import haversine_m
@@ -181,3 +181,55 @@ def planned_arrivals(steps: DataFrame, journeys: DataFrame) -> DataFrame:
         F.col("a.event_time").alias("arrival_time"),
         F.col("a.gap_sum_s").alias("elapsed_s"),
     )
+
+
+def daily_distances(fixes: DataFrame) -> DataFrame:
+    """Per device and UTC day: fixes, metres travelled and microseconds
+    driven. ``fixes`` are distinct and have ``ts``, ``lat`` and ``lon``.
+
+    A leg joins consecutive fixes (by ts, then tick_id) of one device on one
+    journey and belongs to the day of its earlier fix. Legs are chained within
+    an hour first and then from hour to hour, as in ``leg_distances``."""
+    trip = ["device_id", "journey_id"]
+    fix = F.struct("ts", "tick_id", "lat", "lon")
+
+    def leg(start: Column, end: Column) -> list[Column]:
+        metres = haversine_m(start["lat"], start["lon"], end["lat"], end["lon"])
+        return [metres, F.unix_micros(end["ts"]) - F.unix_micros(start["ts"])]
+
+    hourly = fixes.select(*trip, F.date_trunc(LEG_BUCKET, "ts").alias("hour"), fix.alias("fix"))
+    after = F.lead("fix").over(Window.partitionBy(*trip, "hour").orderBy("fix"))
+    metres, micros = leg(F.col("fix"), F.col("after"))
+    hours = hourly.withColumn("after", after).groupBy(*trip, "hour").agg(
+        F.count("*").alias("fixes"), F.sum(metres).alias("m"), F.sum(micros).alias("us"), F.min("fix").alias("first"), F.max("fix").alias("last")
+    )
+    metres, micros = leg(F.col("last"), F.col("next"))
+    hours = hours.withColumn("next", F.lead("first").over(Window.partitionBy(*trip).orderBy("hour")))
+    hours = hours.withColumns({"to_next_m": metres, "to_next_us": micros})
+    total = lambda *parts: F.sum(sum(F.coalesce(F.col(c), F.lit(0)) for c in parts))
+    return hours.groupBy("device_id", F.to_date("hour").alias("day")).agg(
+        F.sum("fixes").alias("fixes"), total("m", "to_next_m").alias("distance_m"), total("us", "to_next_us").alias("driving_us")
+    )
+
+
+def simultaneous_journeys(fixes: DataFrame) -> DataFrame:
+    """Per device: its journeys, the most of them under way at one instant
+    and the first such instant. A journey is under way from its first to its
+    last fix, both included; ``fixes`` may hold copies but no null ``ts``.
+
+    Journeys are counted up and down within a day and then from day to day,
+    so a device id that very many vehicles share is not one task's work."""
+    journeys = fixes.groupBy("device_id", "journey_id").agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    change = lambda at, begun, ended: F.struct(F.col(at).alias("at"), F.lit(begun).alias("begun"), F.lit(ended).alias("ended"))
+    changes = journeys.select("device_id", F.inline(F.array(change("start", 1, 0), change("end", 0, 1))))
+    changes = changes.groupBy("device_id", F.to_date("at").alias("day"), "at").agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended"))
+    so_far = Window.partitionBy("device_id", "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Journeys that end at an instant are still under way then.
+    changes = changes.withColumn("more", F.sum(F.col("begun") - F.col("ended")).over(so_far) + F.col("ended"))
+    days = changes.groupBy("device_id", "day").agg(
+        F.sum("begun").alias("begun"), F.sum(F.col("begun") - F.col("ended")).alias("left"), F.min(F.struct((-F.col("more")).alias("less"), "at")).alias("peak")
+    )
+    before = Window.partitionBy("device_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("less", F.col("peak.less") - F.coalesce(F.sum("left").over(before), F.lit(0)))
+    peaks = days.groupBy("device_id").agg(F.sum("begun").alias("journeys"), F.min(F.struct("less", "peak.at")).alias("peak"))
+    return peaks.select("device_id", "journeys", (-F.col("peak.less")).alias("peak_journeys"), F.col("peak.at").alias("peak_start"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.operators.geo import (
     DEFAULT_RADIUS_M,
@@ -133,3 +134,23 @@ FACILITY_COVERAGE_GAPS_SQL = _PAIRS + """
 SELECT tick_id, journey_id, lat, lon FROM t
 WHERE tick_id NOT IN (SELECT tick_id FROM d WHERE distance_m <= 10000)
 """
+
+
+def incident_response_by_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents and their mean response time by the number of facilities
+    within 10 km, to relate cover to response."""
+    ticks, fac = _inputs(spark, folder)
+    incidents = ticks.where("has_incident and lat is not null and lon is not null").select("tick_id", "lat", "lon", "response_min")
+    near = nearby_services(incidents, fac, DEFAULT_RADIUS_M).select("tick_id", "nearby_services")
+    covered = incidents.join(near, "tick_id", "left")
+    return covered.groupBy(F.coalesce("nearby_services", F.lit(0)).alias("facilities")).agg(
+        F.count("*").alias("incidents"), F.avg("response_min").alias("avg_response_min")
+    )
+
+
+INCIDENT_RESPONSE_BY_COVER_SQL = _PAIRS + """,
+i AS (SELECT DISTINCT tick_id, response_min FROM positions WHERE has_incident AND lat IS NOT NULL AND lon IS NOT NULL),
+c AS (SELECT tick_id, COUNT(*) AS n FROM d WHERE distance_m <= 10000 GROUP BY 1)
+SELECT COALESCE(n, 0) AS facilities, COUNT(*) AS incidents, AVG(response_min) AS avg_response_min
+FROM i LEFT JOIN c ON c.tick_id = i.tick_id GROUP BY 1
+"""

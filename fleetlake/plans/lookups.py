@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.rules import HEAVY, LIGHT, MODERATE
+from fleetlake.functions.rules import HEAVY, LIGHT, MODERATE, congestion_level
 from fleetlake.operators.enrich import OBSERVED, with_traffic, with_vehicle_specs, with_weather
-from fleetlake.operators.lookups import extract_traffic, extract_weather
+from fleetlake.operators.lookups import best_traffic, best_weather, extract_traffic, extract_weather
 from fleetlake.session import checked_broadcast, use_utc
 from fleetlake.sources.tables import (
     JOURNEYS,
@@ -138,6 +138,22 @@ def camera_hourly_congestion(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def congestion_by_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Per observed weather condition: how congested the road was at the same
+    fixes. Fixes that lack either observation are left out."""
+    use_utc(spark)
+    ticks = distinct_ticks(read_table(spark, folder, POSITIONS)).select(F.col("tick_id").alias("id"))
+    weather = best_weather(read_table(spark, folder, WEATHER_RESPONSES)).select("id", "weather_condition")
+    traffic = best_traffic(read_table(spark, folder, TRAFFIC_RESPONSES)).select(
+        "id", "current_speed", congestion_level("current_speed", "free_flow_speed").alias("level")
+    )
+    seen = ticks.join(weather, "id").join(traffic, "id")
+    return seen.groupBy("weather_condition").agg(
+        F.count("*").alias("fixes"), *(F.count_if(F.col("level") == level).alias(level.lower()) for level in (HEAVY, MODERATE, LIGHT)),
+        F.avg("current_speed").alias("avg_current_speed"),
+    )
+
+
 def fleet_mix_by_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Journeys and distinct devices per catalogue fuel type and vehicle type."""
     use_utc(spark)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.rules import speed_zone
+from fleetlake.operators.trips import daily_distances, simultaneous_journeys, until_arrival
 from fleetlake.operators.trips import planned_arrivals as planned
 from fleetlake.operators.trips import step_track as track
 from fleetlake.operators.trips import trip_durations as durations
 from fleetlake.operators.trips import trip_summaries as summaries
-from fleetlake.operators.trips import until_arrival
 from fleetlake.session import use_utc
 from fleetlake.sources.tables import JOURNEY_STEPS, JOURNEYS, POSITIONS, distinct_ticks, read_table
 
@@ -151,3 +151,42 @@ def speed_percentiles_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     q = F.percentile_approx("speed", [0.5, 0.9], PERCENTILE_ACCURACY)
     agg = fixes.groupBy(speed_zone("lat").alias("zone")).agg(F.count(F.lit(1)).alias("ticks"), q.alias("q"))
     return agg.select("zone", "ticks", F.col("q")[0].alias("p50_speed"), F.col("q")[1].alias("p90_speed"))
+
+
+def device_daily_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device and UTC day: fixes, distance travelled and driving time,
+    to see how well the fleet is used."""
+    use_utc(spark)
+    fixes = distinct_ticks(read_table(spark, folder, POSITIONS)).where("ts is not null and lat is not null and lon is not null")
+    return daily_distances(fixes)
+
+
+DEVICE_DAILY_DISTANCE_SQL = """
+WITH f AS (SELECT DISTINCT tick_id, device_id, journey_id, ts, lat, lon FROM positions
+           WHERE ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL),
+l AS (SELECT *, lead(ts) OVER w AS ts2, lead(lat) OVER w AS lat2, lead(lon) OVER w AS lon2
+      FROM f WINDOW w AS (PARTITION BY device_id, journey_id ORDER BY ts, tick_id))
+SELECT device_id, CAST(ts AS DATE) AS day, COUNT(*) AS fixes,
+       COALESCE(SUM(2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin(radians(lat2 - lat) / 2), 2)
+         + cos(radians(lat)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon) / 2), 2)))))
+         FILTER (WHERE ts2 IS NOT NULL), 0) AS distance_m,  -- least() would skip the null of a missing leg
+       CAST(COALESCE(SUM(epoch_us(ts2) - epoch_us(ts)), 0) AS BIGINT) AS driving_us
+FROM l GROUP BY 1, 2
+"""
+
+
+def shared_device_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per device id: the most journeys under way at once, to find ids that
+    several vehicles report under."""
+    use_utc(spark)
+    return simultaneous_journeys(read_table(spark, folder, POSITIONS).where("ts is not null"))
+
+
+SHARED_DEVICE_IDS_SQL = """
+WITH j AS (SELECT device_id, journey_id, MIN(ts) AS s, MAX(ts) AS e FROM positions WHERE ts IS NOT NULL GROUP BY 1, 2),
+n AS (SELECT x.device_id, x.s, COUNT(*) AS n FROM (SELECT DISTINCT device_id, s FROM j) x
+      JOIN j ON j.device_id = x.device_id AND x.s BETWEEN j.s AND j.e GROUP BY 1, 2)
+SELECT device_id, (SELECT COUNT(*) FROM j WHERE j.device_id = n.device_id) AS journeys,
+       MAX(n) AS peak_journeys, arg_min(s, (-n, s)) AS peak_start
+FROM n GROUP BY device_id
+"""

@@ -170,3 +170,15 @@ def test_journey_lookup_coverage(spark, folder):
         a[2] += p["tick_id"] in t
     exp = [(j, a[0], a[1], a[2], a[1] / a[0], a[2] / a[0]) for j, a in g.items()]
     same(lookups.journey_lookup_coverage(spark, folder), exp)
+
+
+def test_congestion_by_weather(spark, folder):
+    weather = {w[0]: w for w in ref.weather_enrich(folder) if w[1] == "observed"}
+    g = defaultdict(lambda: [0, 0, 0, 0, []])
+    for tick, cam, src, cur, free, conf, closed, level in ref.traffic_enrich(folder):
+        if src == "observed" and tick in weather:
+            a = g[weather[tick][3]]
+            a[0] += 1
+            a[{"HEAVY": 1, "MODERATE": 2, "LIGHT": 3}[level]] += 1
+            a[4].append(cur)
+    same(lookups.congestion_by_weather(spark, folder), [(c, *a[:4], sum(a[4]) / a[0]) for c, a in g.items()])
