@@ -18,7 +18,7 @@ from fleetlake.plans.publish import tick_feed_records
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.messages import DEFAULT_MAX_PER_TRIGGER, FileSource, KafkaSource
 from fleetlake.streaming.ingest import await_all, ingest
-from fleetlake.streaming.sink import FolderTarget, KafkaTarget, write_messages
+from fleetlake.streaming.sink import FolderTarget, KafkaTarget, topic_name, write_messages
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -44,19 +44,23 @@ def main(argv: list[str] | None = None) -> None:
     dst.add_argument("--kafka", help="Kafka bootstrap servers")
     dst.add_argument("--folder", help="output folder, one sub-folder per topic")
 
+    for command in (i, o):
+        command.add_argument("--topic", action="append", default=[], metavar="FEED=NAME", help="another topic name for a feed; may be repeated")
+
     args = p.parse_args(argv)
+    topics = dict(t.split("=", 1) for t in args.topic)
     spark = SparkSession.builder.appName(f"fleetlake-{args.command}").getOrCreate()
 
     if args.command == "ingest":
-        source = (KafkaSource(args.kafka, max_per_trigger=args.max_per_trigger) if args.kafka
+        source = (KafkaSource(args.kafka, max_per_trigger=args.max_per_trigger, topics=topics) if args.kafka
                   else FileSource(args.files, glob=args.glob, max_per_trigger=args.max_per_trigger,
-                             by_topic=args.by_topic))
+                             by_topic=args.by_topic, topics=topics))
         queries = ingest(spark, source, Lake(args.lake), args.feeds, args.profile,
                          available_now=args.once, processing_time=args.trigger)
         await_all(spark, queries)
     else:
         target = KafkaTarget(args.kafka) if args.kafka else FolderTarget(args.folder)
-        write_messages(encode_messages(tick_feed_records(spark, args.tables), F.col("topic")), target)
+        write_messages(encode_messages(tick_feed_records(spark, args.tables), topic_name(F.col("topic"), topics)), target)
 
 
 if __name__ == "__main__":

@@ -134,12 +134,13 @@ def record_values(df: DataFrame, topic: str, drop: tuple[str, ...] = ()) -> Data
 
 def enriched_ticks(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame, weather: DataFrame,
                    traffic: DataFrame, facilities: DataFrame) -> DataFrame:
-    """One wide row per tick with everything its five records need. The
-    lookups join on the tick id, so they share the tick table's partitioning."""
-    t = with_weather(ticks, weather, source_col="weather_source")
+    """One wide row per tick with everything its five records need. Journeys
+    come first, while rows are narrow; then the lookups, which join on the
+    tick id and so share one partitioning."""
+    t = with_vehicle_specs(ticks, journeys, catalogue)
+    t = with_weather(t, weather, source_col="weather_source")
     t = with_traffic(t, traffic, source_col="traffic_source")
-    t = with_nearby_services(t, facilities)
-    return with_vehicle_specs(t, journeys, catalogue)
+    return with_nearby_services(t, facilities)
 
 
 def split_feeds(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame, weather: DataFrame,

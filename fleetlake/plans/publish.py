@@ -8,10 +8,12 @@ records per fix and write them keyed by id to five topics.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.codec import GPS, encode_messages
+from fleetlake.functions.codec import FEED_TOPICS, GPS, encode_messages, feed_schema
 from fleetlake.operators.geo import emergency_facilities
 from fleetlake.operators.records import (
     gps_records,
@@ -23,6 +25,8 @@ from fleetlake.operators.records import (
 )
 from fleetlake.operators.trips import until_arrival
 from fleetlake.session import run_folder, use_utc
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.messages import FileSource
 from fleetlake.sources.tables import (
     FACILITY_NODES,
     JOURNEYS,
@@ -34,7 +38,12 @@ from fleetlake.sources.tables import (
     read_messages_table,
     read_table,
 )
-from fleetlake.streaming.sink import FolderTarget, read_published, write_messages
+from fleetlake.streaming.ingest import run_ingestion
+from fleetlake.streaming.sink import FolderTarget, read_published, topic_name, write_messages
+
+
+# Topics of the fleet's feeds where a cluster serves other producers too.
+FLEET_TOPICS = {feed: f"fleet_{feed}" for feed in FEED_TOPICS}
 
 
 def _ticks(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +91,7 @@ def split_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def tick_feed_records(spark: SparkSession, folder: str) -> DataFrame:
     """The producer plan: journeys cut at arrival, five records per fix."""
-    return _split(spark, folder, until_arrival(_ticks(spark, folder)))
+    return _split(spark, folder, until_arrival(_ticks(spark, folder), read_table(spark, folder, POSITIONS)))
 
 
 def publish_tick_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +103,23 @@ def publish_tick_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, target)
 
 
+def journeys_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """From journeys to the lake: the records of all fixes before arrival are
+    published to topics with names of their own, and these are ingested. One
+    row per stored record, with its topic, device, event time and position."""
+    root = run_folder(spark, "journeys")
+    target, lake = FolderTarget(f"{root}/topics"), Lake(f"{root}/lake")
+    write_messages(encode_messages(tick_feed_records(spark, folder), topic_name(F.col("topic"), FLEET_TOPICS)), target)
+    run_ingestion(spark, FileSource(target.root, by_topic=True, topics=FLEET_TOPICS), lake)
+
+    def stored(feed: str) -> DataFrame:
+        schema = feed_schema(feed)
+        location = F.col("location") if "location" in schema.names else F.lit(None).cast("string")
+        return lake.read(spark, feed, schema).select(F.lit(FLEET_TOPICS[feed]).alias("topic"), "deviceId", "timestamp", location.alias("location"))
+
+    return reduce(DataFrame.unionByName, map(stored, FLEET_TOPICS))
+
+
 def topic_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Route every landed message to its topic's folder, unchanged, and read
     the written messages back."""

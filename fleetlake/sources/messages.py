@@ -4,6 +4,9 @@ Both deliver ``topic, partition, offset, key, value, timestamp``. A first
 run reads from the earliest message; later runs resume from the query's
 checkpoint. Each micro-batch admits at most ``max_per_trigger`` units per
 topic: offsets for Kafka, files for a file source.
+
+A feed's topic has the feed's name unless the source's ``topics`` maps the
+feed to another one.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ class KafkaSource:
     max_per_trigger: int | None = DEFAULT_MAX_PER_TRIGGER
     fail_on_data_loss: bool = False
     options: dict[str, str] = field(default_factory=dict)
+    topics: dict[str, str] = field(default_factory=dict)
 
     def reader_options(self, topic: str) -> dict[str, str]:
         opts = {
@@ -61,6 +65,7 @@ class FileSource:
     glob: str = "*.parquet"
     max_per_trigger: int | None = DEFAULT_MAX_PER_TRIGGER
     by_topic: bool = False
+    topics: dict[str, str] = field(default_factory=dict)
 
     def path(self, topic: str | None) -> str:
         return f"{self.folder}/topic={topic}" if self.by_topic and topic else self.folder
@@ -78,7 +83,8 @@ _WITHOUT_TOPIC = T.StructType([f for f in MESSAGE_SCHEMA.fields if f.name != "to
 
 
 def read_messages(spark: SparkSession, source: MessageSource, topic: str) -> DataFrame:
-    """A streaming DataFrame of one topic's messages."""
+    """A streaming DataFrame of the messages of one feed's topic."""
+    topic = source.topics.get(topic, topic)
     if isinstance(source, KafkaSource):
         df = spark.readStream.format("kafka").options(**source.reader_options(topic)).load()
         return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
@@ -92,13 +98,14 @@ def read_messages(spark: SparkSession, source: MessageSource, topic: str) -> Dat
 def read_all_messages(spark: SparkSession, source: MessageSource, topics: tuple[str, ...] | None = None) -> DataFrame:
     """One stream of the messages of several topics (all five feeds by
     default)."""
-    topics = tuple(topics or FEED_TOPICS)
+    feeds = tuple(topics or FEED_TOPICS)
+    topics = tuple(source.topics.get(f, f) for f in feeds)
     if isinstance(source, KafkaSource):
         opts = source.reader_options(",".join(topics))
         df = spark.readStream.format("kafka").options(**opts).load()
         return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
     if source.by_topic:
-        parts = [read_messages(spark, source, t) for t in topics]
+        parts = [read_messages(spark, source, f) for f in feeds]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -109,6 +116,7 @@ def read_all_messages(spark: SparkSession, source: MessageSource, topics: tuple[
 
 def read_messages_batch(spark: SparkSession, source: MessageSource, topic: str | None = None) -> DataFrame:
     """The same messages as a bounded batch DataFrame."""
+    topic = source.topics.get(topic, topic)
     if isinstance(source, KafkaSource):
         opts = {k: v for k, v in source.reader_options(topic).items() if k != "maxOffsetsPerTrigger"}
         df = spark.read.format("kafka").options(**opts).load()

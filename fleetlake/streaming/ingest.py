@@ -31,10 +31,13 @@ def with_event_time(df: DataFrame, column: str = "timestamp", delay: str = WATER
 
 
 def feed_stream(spark: SparkSession, source: MessageSource, topic: str, profile: str = STORED,
-                extra: dict[str, Column] | None = None) -> DataFrame:
+                extra: dict[str, Column] | None = None,
+                prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Decoded, watermarked stream of one feed; ``extra`` adds columns
-    computed from the decoded record (for example a congestion grade)."""
-    decoded = decode_feed(read_messages(spark, source, topic), topic, profile)
+    computed from the decoded record (for example a congestion grade), and
+    ``prepare`` may filter the raw messages before."""
+    messages = read_messages(spark, source, topic)
+    decoded = decode_feed(prepare(messages) if prepare else messages, topic, profile)
     if extra:
         decoded = decoded.withColumns(extra)
     return with_event_time(decoded)
@@ -63,11 +66,13 @@ def write_feed(df: DataFrame, lake: Lake, name: str, available_now: bool = False
 
 def ingest(spark: SparkSession, source: MessageSource, lake: Lake, feeds: Iterable[str] = FEED_TOPICS,
            profile: str = STORED, available_now: bool = False, processing_time: str | None = None,
-           transform: Callable[[str, DataFrame], DataFrame] | None = None) -> list[StreamingQuery]:
+           transform: Callable[[str, DataFrame], DataFrame] | None = None,
+           prepare: Callable[[DataFrame], DataFrame] | None = None) -> list[StreamingQuery]:
     """Start one ingestion query per feed and return them.
 
     Refuses to start when any feed's table exists without its checkpoint.
-    ``transform(topic, df)`` may add columns before the sink.
+    ``transform(topic, df)`` may add columns before the sink, and
+    ``prepare(messages)`` may filter the raw messages.
     """
     use_utc(spark)
     lake.apply(spark)
@@ -77,7 +82,7 @@ def ingest(spark: SparkSession, source: MessageSource, lake: Lake, feeds: Iterab
     queries = []
     try:
         for topic in feeds:
-            df = feed_stream(spark, source, topic, profile)
+            df = feed_stream(spark, source, topic, profile, prepare=prepare)
             if transform is not None:
                 df = transform(topic, df)
             queries.append(write_feed(df, lake, topic, available_now, processing_time))

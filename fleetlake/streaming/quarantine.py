@@ -1,42 +1,54 @@
-"""Validating a message stream: bad messages to a quarantine table, good
-ones on to a clean message table that feeds the lake.
-
-Each micro-batch is tagged once with ``operators.feeds.quarantine_reason``.
-Bad rows keep their raw key and value and the reason; good rows keep the
-raw message, partitioned by topic so each feed's ingestion reads only its
-own folder (``FileSource(..., by_topic=True)``). Both outputs are written
-under ``batch_id=<id>``, so a replayed batch replaces its own rows.
+"""Ingestion of validated messages: each good record once into the lake, bad
+messages only into a quarantine table.
+
+The lake tables and the quarantine table are streaming file sinks with a
+checkpoint each, so a replayed batch or a restart adds nothing to any of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.operators.feeds import feed_messages_only, with_quarantine_reason
-from fleetlake.session import check_resumable
-
-
-def start_quarantine(messages: DataFrame, quarantine: str, clean: str, checkpoint: str,
-                     available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
-    """Split a stream of raw messages into quarantine and clean tables."""
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = with_quarantine_reason(feed_messages_only(batch)).persist()
-        try:
-            tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine}/batch_id={batch_id}")
-            tagged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").partitionBy("topic").parquet(
-                f"{clean}/batch_id={batch_id}")
-        finally:
-            tagged.unpersist()
-
-    for results in (quarantine, clean):
-        check_resumable(messages.sparkSession, results, checkpoint)
-    w = messages.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-    if available_now:
-        w = w.trigger(availableNow=True)
-    elif processing_time:
-        w = w.trigger(processingTime=processing_time)
-    return w.start()
+from fleetlake.functions.codec import FEED_TOPICS, STORED
+from fleetlake.operators.feeds import with_quarantine_reason
+from fleetlake.sources.lake import Lake
+from fleetlake.sources.messages import MessageSource, read_all_messages
+from fleetlake.streaming.ingest import ingest, write_feed
+
+# Name of the quarantine table in the lake.
+QUARANTINE = "quarantine"
+
+
+def valid_records(messages: DataFrame) -> DataFrame:
+    """Good messages, one for each distinct topic, key and value.
+
+    On a stream, the state holds a digest for every record ever seen, since a
+    copy may come at any time; the RocksDB state store keeps it on disk. Apply
+    this before an event time is declared, or late records would be dropped."""
+    good = with_quarantine_reason(messages).where("reason is null").drop("reason")
+    return good.withColumn("_digest", F.sha2("value", 256)).dropDuplicates(["topic", "key", "_digest"]).drop("_digest")
+
+
+def start_quarantine(messages: DataFrame, lake: Lake, available_now: bool = False, processing_time: str | None = None) -> StreamingQuery:
+    """Append bad messages, with the reason and their raw key and value, to
+    the lake's quarantine table."""
+    lake.check_resumable(messages.sparkSession, QUARANTINE)
+    return write_feed(with_quarantine_reason(messages).where("reason is not null"), lake, QUARANTINE, available_now, processing_time)
+
+
+def ingest_validated(spark: SparkSession, source: MessageSource, lake: Lake, feeds: Iterable[str] = FEED_TOPICS, profile: str = STORED,
+                     available_now: bool = False, processing_time: str | None = None) -> list[StreamingQuery]:
+    """Start the ingestion of each feed's good records, and the quarantine."""
+    feeds = tuple(feeds)
+    lake.check_resumable(spark, QUARANTINE)
+    queries = ingest(spark, source, lake, feeds, profile, available_now, processing_time, prepare=valid_records)
+    try:
+        return [*queries, start_quarantine(read_all_messages(spark, source, feeds), lake, available_now, processing_time)]
+    except Exception:
+        for q in queries:
+            q.stop()
+        raise

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +49,11 @@ class FolderTarget:
     root: str
 
 
+def topic_name(feed: Column, topics: dict[str, str]) -> Column:
+    """The topic that ``topics`` gives a feed, or else the feed's own name."""
+    return F.coalesce(*(F.when(feed == f, F.lit(name)) for f, name in topics.items()), feed)
+
+
 def write_messages(messages: DataFrame, target: KafkaTarget | FolderTarget) -> None:
     """Write ``topic, key, value`` rows to their topics (batch)."""
     rows = messages.select("topic", "key", "value")

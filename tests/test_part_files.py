@@ -5,8 +5,9 @@ import os
 import pytest
 
 from fleetlake.plans import feeds, ingest, windows
+from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import FEED_MESSAGES, read_table, table_path
-from fleetlake.streaming.quarantine import start_quarantine
+from fleetlake.streaming.quarantine import QUARANTINE, start_quarantine
 from fleetlake.streaming.upsert import start_device_state
 from fleetlake.streaming.windows import start_partials
 
@@ -33,10 +34,12 @@ def test_parts_give_the_rows_of_one_file(spark, sf0001, in_parts, job):
 
 def test_new_checkpoint_over_existing_results_is_refused(spark, scratch):
     results, checkpoint = os.path.join(scratch, "results"), os.path.join(scratch, "checkpoint")
-    spark.range(1).write.parquet(results)
+    lake = Lake(os.path.join(scratch, "lake"))
+    for path in (results, lake.data(QUARANTINE)):
+        spark.range(1).write.parquet(path)
     stream = spark.readStream.format("rate").load()
     for start in (
-        lambda: start_quarantine(stream, os.path.join(scratch, "bad"), results, checkpoint),
+        lambda: start_quarantine(stream, lake),
         lambda: start_device_state(stream, results, checkpoint),
         lambda: start_partials(stream, lambda batch: batch, results, checkpoint),
     ):

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.functions.codec import FEED_TOPICS, FULL, decode_feed
+from fleetlake.functions.rules import position_text
 from fleetlake.plans import publish
-from fleetlake.sources.tables import read_messages_table
+from fleetlake.plans.trips import cut_at_arrival
+from fleetlake.sources.tables import read_messages_table, read_table
 from tests.compare import spark_rows
 
 
@@ -60,3 +62,12 @@ def test_published_topics_ingest_back(spark, folder, scratch):
     from fleetlake.plans import ingest
 
     assert spark_rows(lake_rows(spark, lake, FEED_TOPICS)) == spark_rows(ingest.ingest_all_feeds(spark, folder))
+
+
+def test_journeys_reach_the_lake_by_renamed_topics(spark, folder):
+    stored = publish.journeys_to_lake(spark, folder)
+    fixes = cut_at_arrival(spark, folder).select("tick_id").join(read_table(spark, folder, "positions").dropDuplicates(["tick_id"]), "tick_id")
+    located = fixes.select("device_id", "ts", position_text("lat", "lon").alias("location"))
+    for feed in FEED_TOPICS:
+        want = located.withColumn("location", F.lit(None)) if feed == "gps_data" else located
+        assert spark_rows(stored.where(F.col("topic") == f"fleet_{feed}").drop("topic")) == spark_rows(want)

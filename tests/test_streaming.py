@@ -5,13 +5,19 @@ import datetime as dt
 import json
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.functions.codec import MESSAGE_SCHEMA
-from fleetlake.sources.lake import Lake
-from fleetlake.sources.messages import FileSource
-from fleetlake.streaming.ingest import ingest, lake_rows, run_ingestion
+from fleetlake.functions.codec import FEED_TOPICS, MESSAGE_SCHEMA
+from fleetlake.plans import feeds
+from fleetlake.sources.lake import Lake, s3a_options
+from fleetlake.sources.messages import FileSource, KafkaSource
+from fleetlake.streaming.ingest import await_all, ingest, lake_rows, run_ingestion
+from fleetlake.streaming.quarantine import ingest_validated
+from fleetlake.streaming.sink import KafkaTarget
+from tests import brute_force as ref
+from tests.compare import rows, spark_rows
 
 
 def _msg(topic, offset, rid, ts, broker):
@@ -69,18 +75,39 @@ def test_failure_of_one_feed_is_raised(spark, scratch):
         run_ingestion(spark, FileSource(landing), lake, ["gps_data", "vehicle_data"], transform=explode_gps)
 
 
-def test_quarantine_splits_every_message_once(spark, sf001, scratch):
-    from fleetlake.plans.ingest import landed_messages
-    from fleetlake.sources.messages import read_all_messages
-    from fleetlake.sources.tables import read_messages_table
-    from fleetlake.streaming.ingest import await_all
-    from fleetlake.streaming.quarantine import start_quarantine
-
-    q, c = os.path.join(scratch, "quarantine"), os.path.join(scratch, "clean")
-    stream = read_all_messages(spark, landed_messages(spark, sf001))
-    await_all(spark, [start_quarantine(stream, q, c, os.path.join(scratch, "ckpt"), available_now=True)])
-    bad = spark.read.parquet(q)
-    clean = spark.read.schema("partition int, offset long, key binary, value binary, timestamp timestamp, "
-                              "topic string").parquet(c)
-    assert bad.count() + clean.count() == read_messages_table(spark, sf001).count()
-    assert bad.where("reason is null").count() == 0
+def test_validated_records_are_stored_once(spark, scratch):
+    landing, lake = os.path.join(scratch, "landing"), Lake(os.path.join(scratch, "lake"))
+    source = FileSource(landing, max_per_trigger=1)
+
+    def ingested():
+        await_all(spark, ingest_validated(spark, source, lake, ["gps_data"], available_now=True))
+        return sorted(r.id for r in lake_rows(spark, lake, ["gps_data"]).collect()), spark.read.parquet(lake.data("quarantine")).count()
+
+    good = _msg("gps_data", 0, "a", "2025-03-04T12:00:00", T0)
+    _land(spark, landing, 1, [good, _msg("gps_data", 1, "a", "2025-03-04T12:00:00", T0), _msg("gps_data", 2, "no time", None, T0)])
+    assert ingested() == (["a"], 1)
+    assert ingested() == (["a"], 1)
+    # A resent copy in a later batch, a record days late and an empty value.
+    _land(spark, landing, 2, [_msg("gps_data", 3, "b", "2025-03-09T12:00:00", T0), _msg("gps_data", 4, "a", "2025-03-04T12:00:00", T0)])
+    assert ingested() == (["a", "b"], 1)
+    _land(spark, landing, 3, [_msg("gps_data", 5, "late", "2025-03-01T12:00:00", T0), _msg("gps_data", 6, None, None, T0)])
+    assert ingested() == (["a", "b", "late"], 2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_good_record_reaches_the_lake(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    bad = {m[:3] for m in ref.quarantine(folder)}
+    good = {(m["topic"], m["key"], m["value"]) for m in ref.distinct_messages(folder)
+            if m["topic"] in FEED_TOPICS and (m["topic"], m["partition"], m["offset"]) not in bad}
+    want = rows(pd.DataFrame([(topic, *ref.decode(value, ref.COMMON)) for topic, _, value in good]))
+    assert spark_rows(feeds.ingest_validated_records(spark, folder)) == want
+
+
+def test_connector_options():
+    source = KafkaSource("broker:9092", topics={"gps_data": "fleet_gps"})
+    options = source.reader_options("fleet_gps")
+    assert options["subscribe"] == "fleet_gps" and options["startingOffsets"] == "earliest"
+    assert options["maxOffsetsPerTrigger"] == "100" and options["failOnDataLoss"] == "false"
+    assert KafkaTarget("broker:9092", {"linger.ms": "5"}).writer_options()["kafka.linger.ms"] == "5"
+    assert s3a_options("http://store")["fs.s3a.committer.name"] == "magic"
