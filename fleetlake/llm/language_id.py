@@ -133,7 +133,10 @@ class LanguageModel:
         logs = sums_by_text(word_scores(self.vocabulary, self.chances, words)[numbers], counts)
         best = logs.argmax(axis=1)
         sure = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        return np.where(counts > 0, np.array(self.languages, object)[best], UNDETERMINED), np.where(counts > 0, sure, 0.0)
+        # Fractions and raised digits make words too, but have no letter.
+        lettered = np.array([any(map(str.isalpha, w)) for w in words], bool)
+        spoken = sums_by_text(lettered[numbers, None], counts)[:, 0] > 0
+        return np.where(spoken, np.array(self.languages, object)[best], UNDETERMINED), np.where(spoken, sure, 0.0)
 
 
 def fit_languages(labelled: DataFrame, pieces: Iterable[str], id_col: str = "doc_id", fit_rows: int = 20_000, rounds: int = 2, max_languages: int = 200) -> LanguageModel:

@@ -150,8 +150,8 @@ def test_held_out_languages_and_odd_texts(spark, data_root):
     right = got.where("held_out and lang is not null").selectExpr("avg(cast(lang = lang_pred as double))").first()[0]
     assert right > 0.97
     model = language_id.fit_languages(frame(spark, ["ein und der", "the of and"], lang=["de", "en"]), jobs.vocabulary_pieces())
-    judged = language_id.identify_language(frame(spark, [None, "", "12 !", "the and"]), model).collect()
-    assert {r["doc_id"]: r["lang_pred"] for r in judged} == {0: "und", 1: "und", 2: "und", 3: "en"}
+    judged = language_id.identify_language(frame(spark, [None, "", "12 !", "the and", "½ ²"]), model).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in judged} == {0: "und", 1: "und", 2: "und", 3: "en", 4: "und"}
 
 
 def test_stems_match_with_one_edit():
