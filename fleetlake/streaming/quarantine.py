@@ -41,11 +41,20 @@ def start_quarantine(messages: DataFrame, lake: Lake, available_now: bool = Fals
 
 
 def ingest_validated(spark: SparkSession, source: MessageSource, lake: Lake, feeds: Iterable[str] = FEED_TOPICS, profile: str = STORED,
-                     available_now: bool = False, processing_time: str | None = None) -> list[StreamingQuery]:
-    """Start the ingestion of each feed's good records, and the quarantine."""
+                     available_now: bool = False, processing_time: str | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Start the ingestion of each feed's good records, and the quarantine.
+
+    ``state_partitions`` spreads the state of each feed, by default over one
+    partition for each core. A checkpoint keeps the number it began with."""
     feeds = tuple(feeds)
     lake.check_resumable(spark, QUARANTINE)
-    queries = ingest(spark, source, lake, feeds, profile, available_now, processing_time, prepare=valid_records)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    # A query keeps the settings that the session has when it starts.
+    spark.conf.set("spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism)
+    try:
+        queries = ingest(spark, source, lake, feeds, profile, available_now, processing_time, prepare=valid_records)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
     try:
         return [*queries, start_quarantine(read_all_messages(spark, source, feeds), lake, available_now, processing_time)]
     except Exception:
