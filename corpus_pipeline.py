@@ -17,6 +17,12 @@ from fleetlake.session import materialize, run_folder
 from fleetlake.sources.tables import read_table
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or for documents without one a number
+    above all ids that follows from the text."""
+    return docs.withColumn("_key", F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language that the labelled ones teach, such as
     those without any letter, and fills in missing languages."""
@@ -26,9 +32,13 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    copies = simhash.find_near_duplicates(docs, shingle=4, bits=4)
-    return docs.join(copies.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the document with the smallest id of each group of near copies,
+    and one of repeated rows. Different texts that share an id stay together."""
+    keyed = _with_key(docs)
+    copies = simhash.find_near_duplicates(keyed, shingle=4, bits=4, id_col="_key")
+    first = materialize(copies.where("_key = component_id").groupBy("_key").agg(F.count("*").alias("n")), run_folder(spark, "first-copies"))
+    once, repeated = (keyed.join(first.where(n), "_key", "left_semi") for n in ("n = 1", "n > 1"))
+    return once.union(repeated.dropDuplicates(["_key", "text"])).select(docs.columns)
 
 
 @F.pandas_udf(T.StringType())
@@ -48,8 +58,9 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text."""
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(decontamination.is_contaminated()).select("doc_id"), "doc_id", "left_anti")
+    keyed = _with_key(docs)
+    found = decontamination.find_passages(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return keyed.join(found.where(decontamination.is_contaminated()).select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

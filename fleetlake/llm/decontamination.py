@@ -66,8 +66,8 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     item of fewer words is one run; an item or a document without words, or
     with a null text, matches nothing. ``documents`` has doc_id and text,
     ``items`` has item_id and text; other columns are not read. Rows that
-    share a doc_id make one result row, with the words of the longest and the
-    hits of all; items without id hit but are not listed.
+    share a doc_id, or have none, make one result row, with the words of the
+    longest and the hits of all; items without id hit but are not listed.
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "benchmark-passages")
@@ -84,7 +84,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
 
     # Where the fingerprints met: their places, with all words that a run around them can have.
     # The suspects grow with the corpus, so they are never broadcast.
-    suspects = documents.select("doc_id", "text").join(met.where(F.size("known") > 0).select("doc_id", "known").hint("merge"), "doc_id")
+    suspects = documents.select("doc_id", "text").join(met.where(F.size("known") > 0).select(F.col("doc_id").alias("_met"), "known").hint("merge"), F.col("doc_id").eqNullSafe(F.col("_met")))
     suspects = suspects.select("doc_id", "known", split_words("text").alias("words")).withColumn("hashes", word_hashes("words"))
 
     def places(size: int) -> Column:
@@ -103,7 +103,7 @@ def find_passages(documents: DataFrame, items: DataFrame, window: int = WINDOW,
     )
     hits = hits.select("doc_id", F.size(F.array_distinct(F.flatten("hit"))).cast("long").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"))
     none = F.array().cast("array<string>")
-    return met.join(hits, "doc_id", "left").select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"))
+    return met.join(hits.withColumnRenamed("doc_id", "_hit"), F.col("doc_id").eqNullSafe(F.col("_hit")), "left").select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"))
 
 
 def is_contaminated(least_share: int = 20) -> Column:
