@@ -64,10 +64,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes words of; ``taken`` has how many,
-    more than ``size`` for documents that it repeats."""
+    """The text that the mix takes, in passages and as often as it takes them,
+    so that the sources' words come near their targets. ``taken`` has the words
+    of a passage, ``size`` those of its document."""
     sized = docs.withColumn("size", source_mix.count_words("text"))
-    return source_mix.mix_sources(sized, jobs.SOURCE_WEIGHTS).where("taken > 0")
+    taken = source_mix.taken_texts(source_mix.mix_sources(sized, jobs.SOURCE_WEIGHTS).where("taken > 0"))
+    return taken.withColumn("n_chars", F.when(F.col("taken") < F.col("size"), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
 
 
 STAGES = [

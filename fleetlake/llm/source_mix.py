@@ -10,7 +10,8 @@ taken as often as the quota allows, and a seeded choice of them once more.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from itertools import cycle
 
 import numpy as np
@@ -22,6 +23,10 @@ from pyspark.sql import types as T
 
 from fleetlake.llm.words import small_batches
 
+WORD = re.compile(rb"\S+")
+PICKED = T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("first", "n", "times")]))
+
+
 @F.pandas_udf(T.LongType())
 def _count_words(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: len(t.split())).astype("int64")
@@ -73,20 +78,22 @@ def mix_sources(
     df: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
     max_repeats: int = 3, block_words: int = 32, shard_words: int = 1_000_000, max_sources: int = 100_000, seed: int = 0,
 ) -> DataFrame:
-    """``df`` with ``source_size``, ``target`` and ``taken`` for each row.
+    """``df`` with ``source_size``, ``target``, ``taken`` and ``picked`` for each row.
 
     ``weights`` are given to the sources in code point order, null last, and
     repeat. ``size_col`` holds a row's words; null counts as 0. ``taken`` is
     how many of them the mix takes, repeats counted; at most ``max_repeats``
-    times the size. Null ids and repeated rows are rows like any other, an
-    empty table stays empty. Columns of ``df`` that have one of the three
+    times the size. ``picked`` has the runs of words that it takes, in order:
+    the number of the first word, from 0, how many words, and how many times
+    they are taken. Null ids and repeated rows are rows like any other, an
+    empty table stays empty. Columns of ``df`` that have one of the four
     names are replaced. The sources and their sizes are held by the driver,
     which refuses more than ``max_sources``.
     """
     spark = df.sparkSession
     small_batches(spark)
-    new = ["source_size", "target", "taken"]
-    df = df.drop(*new).withColumn("_size", F.coalesce(F.col(size_col), F.lit(0)).cast("long"))
+    new = [T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()), T.StructField("taken", T.LongType()), T.StructField("picked", PICKED)]
+    df = df.drop(*(f.name for f in new)).withColumn("_size", F.coalesce(F.col(size_col), F.lit(0)).cast("long"))
     totals = df.groupBy(F.col(source_col).alias("_source")).agg(F.sum("_size").alias("n")).limit(max_sources + 1).collect()
     if len(totals) > max_sources:
         raise ValueError(f"more than {max_sources} sources")
@@ -111,29 +118,77 @@ def mix_sources(
     shares = placed.groupBy("_no", "_shard").agg(F.sum("_size").alias("n"), F.first("_quota").alias("_quota")).groupBy("_no").applyInArrow(split, "_no int, _shard long, _blocks long")
 
     kept = [f for f in df.schema.fields if f.name != "_size"]
-    schema = T.StructType([*kept, T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()), T.StructField("taken", T.LongType())])
+    schema = T.StructType([*kept, *new])
 
     def choose(rows: pa.Table) -> pa.Table:
         size = rows.column("_size").to_numpy()
         order = np.lexsort((size, rows.column("_order").to_numpy()))
-        taken = np.empty(len(size), np.int64)
-        taken[order] = take_blocks(size[order], rows.column("_blocks")[0].as_py(), block_words, [seed, rows.column("_no")[0].as_py(), rows.column("_shard")[0].as_py()])
-        return rows.select([*(f.name for f in kept), "source_size", "target"]).append_column("taken", pa.array(taken))
+        document, *runs = take_blocks(size[order], rows.column("_blocks")[0].as_py(), block_words, [seed, rows.column("_no")[0].as_py(), rows.column("_shard")[0].as_py()])
+        row = order[document]
+        by_row = np.argsort(row, kind="stable")
+        taken = np.zeros(len(size), np.int64)
+        np.add.at(taken, row, runs[1] * runs[2])
+        ends = np.cumsum(np.bincount(row, minlength=len(size)))
+        picked = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.StructArray.from_arrays([pa.array(r[by_row]) for r in runs], names=PICKED.elementType.names))
+        return rows.select([*(f.name for f in kept), "source_size", "target"]).append_column("taken", pa.array(taken)).append_column("picked", picked)
 
     return placed.join(shares, ["_no", "_shard"]).groupBy("_no", "_shard").applyInArrow(choose, schema)
 
 
-def take_blocks(sizes: np.ndarray, blocks: int, block_words: int, seed: list[int]) -> np.ndarray:
-    """Words taken of each document when ``blocks`` blocks are taken of the
-    documents' words, laid end to end."""
+def take_blocks(sizes: np.ndarray, blocks: int, block_words: int, seed: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The runs of words taken when ``blocks`` blocks are taken of the
+    documents' words, laid end to end: for each run the document's number, the
+    first word's number in it, how many words, and how many times."""
     ends = np.cumsum(sizes)
     n = -(-int(ends[-1]) // block_words)
     if not n:
-        return np.zeros(len(sizes), np.int64)
-    chosen = np.zeros(n, np.int64)
-    chosen[np.random.default_rng(seed).permutation(n)[: blocks % n]] = 1
-    # Extra words before each block, and from there before each document's end.
-    before = np.concatenate([[0], np.cumsum(chosen)]) * block_words
-    at, inside = ends // block_words, ends % block_words
-    extra = before[at] + inside * np.append(chosen, 0)[at]
-    return blocks // n * sizes + np.diff(np.concatenate([[0], extra]))
+        return (np.empty(0, np.int64),) * 4
+    times = np.full(n, blocks // n, np.int64)
+    times[np.random.default_rng(seed).permutation(n)[: blocks % n]] += 1
+    # A run ends with its document, or where the next block is taken more or less often.
+    begins = ends - sizes
+    cuts = np.union1d(begins[sizes > 0], (np.flatnonzero(np.diff(times)) + 1) * block_words)
+    document, often = np.searchsorted(ends, cuts, "right"), times[cuts // block_words]
+    runs = document, cuts - begins[document], np.diff(np.append(cuts, ends[-1])), often
+    return tuple(r[often > 0] for r in runs)
+
+
+def _passages(runs: list[dict[str, int]]) -> Iterator[tuple[int, int]]:
+    """First word and end of each passage: first of all that is taken, then of
+    what is taken a second time, and so on."""
+    for time in range(max((r["times"] for r in runs), default=0)):
+        first = end = -1
+        for run in runs:
+            if run["times"] > time:
+                if run["first"] != end:
+                    if end > 0:
+                        yield first, end
+                    first = run["first"]
+                end = run["first"] + run["n"]
+        yield first, end
+
+
+def taken_texts(mix: DataFrame, text_col: str = "text") -> DataFrame:
+    """The text that a mix takes, as often as it takes it.
+
+    ``mix`` comes from ``mix_sources``, with sizes from ``count_words``. Each
+    passage of neighbouring words is a row of its own, as it stands in its
+    document, and ``taken`` has its words. The other columns are those of the
+    document, without ``picked``.
+    """
+    schema = T.StructType([f for f in mix.schema.fields if f.name != "picked"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, texts, taken = [], [], []
+            for row, (text, runs) in enumerate(zip(batch.column(text_col).cast(pa.binary()).to_pylist(), batch.column("picked").to_pylist(), strict=True)):
+                words = [m.span() for m in WORD.finditer(text)] if runs else []
+                for first, end in _passages(runs):
+                    rows.append(row)
+                    texts.append(text[words[first][0] if first else 0 : words[end - 1][1] if end < len(words) else None].decode())
+                    taken.append(end - first)
+            new = {text_col: texts, "taken": taken}
+            out = batch.take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(new[c], out.column(c).type) if c in new else out.column(c) for c in schema.names], names=schema.names)
+
+    return mix.mapInArrow(cut, schema)

@@ -124,6 +124,8 @@ def test_mix_comes_near_its_targets(spark):
     assert len(got) == len(rows) and (got["taken"] <= 3 * got["size"].fillna(0)).all()
     by_source = got.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), size=("source_size", "first"))
     assert (abs(by_source["taken"] - by_source["target"]) <= 0.02 * by_source["target"] + 64).all()
+    for size, taken, picked in zip(got["size"], got["taken"], got["picked"], strict=True):
+        assert taken == sum(p["n"] * p["times"] for p in picked) and all(0 <= p["first"] < p["first"] + p["n"] <= size for p in picked)
     assert source_mix.mix_sources(df.where("doc_id < 0"), [1.0]).count() == 0
 
 

@@ -70,6 +70,20 @@ def test_benchmark_text_without_an_id_goes(spark, tables):
     assert len(kept) == len(rows) - 2
 
 
+def test_sources_have_their_share_of_the_mixed_text(spark, tables):
+    folder, _ = tables
+    rng = random.Random(5)
+    sources = {"a": 40, "b": 400, "c": 200}
+    texts = {(s, i): "  ".join(f"{s}{i}w{k}" for k in range(rng.randint(0, 300))) + "\n" for s, n in sources.items() for i in range(n)}
+    docs = spark.createDataFrame([(i + 1_000 * ord(s), t, "en", s, len(t)) for (s, i), t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.mixed(spark, docs, folder).collect()
+    for source in sources:
+        rows = [r for r in got if r["source"] == source]
+        words = sum(len(r["text"].split()) for r in rows)
+        assert words == sum(r["taken"] for r in rows) and abs(words - rows[0]["target"]) <= 0.02 * rows[0]["target"] + 64
+    assert all(r["text"] in texts[r["source"], r["doc_id"] - 1_000 * ord(r["source"])] and r["n_chars"] == len(r["text"]) for r in got)
+
+
 def test_no_documents(spark, tables):
     folder, _ = tables
     docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 0")
