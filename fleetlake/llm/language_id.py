@@ -9,6 +9,7 @@ maximisation over the same segmentations.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,6 @@ UNDETERMINED = "und"
 
 # Begins every word, as vocabularies write it.
 WORD_START = "▁"
-MAX_PIECE = 5
 # Letters after which a longer word is cut; the parts are scored as words.
 MAX_WORD = 24
 CHUNK = 5_000
@@ -32,47 +32,87 @@ CHUNK = 5_000
 
 @dataclass
 class PieceVocabulary:
-    """Pieces of up to five letters. A piece's key is its letter codes, 12
-    bits each; a letter that no piece has is the one piece ``other``."""
+    """The trie of all pieces of letters, as a double array: the next node is
+    ``base`` of a node plus the letter's code, if ``parent`` there says so. A
+    letter that no piece has is the one piece ``other``."""
 
     pieces: Iterable[str]
 
     def __post_init__(self) -> None:
-        pieces = {p.lower() for p in self.pieces if 0 < len(p) <= MAX_PIECE and p.lstrip(WORD_START).isalpha() and WORD_START not in p[1:]}
-        letters = sorted({c for p in pieces for c in p.lower()} | {WORD_START})[:4000]
+        pieces = {p.lower() for p in self.pieces if p.lstrip(WORD_START).isalpha() and WORD_START not in p[1:]}
+        letters = sorted({c for p in pieces for c in p} | {WORD_START})
         self.alphabet = {c: i + 2 for i, c in enumerate(letters)}
         self.other = 1
-        keys = {self.other, *self.alphabet.values()}
-        for p in pieces:
-            codes = [self.alphabet.get(c, self.other) for c in p]
-            keys.add(sum(c << 12 * i for i, c in enumerate(reversed(codes))))
-        self.keys = np.array(sorted(keys), np.int64)
+        # Every letter is a piece, so that each word can be cut.
+        numbers = {(self.other,): 0} | {tuple(self.alphabet[c] for c in p): i for i, p in enumerate(sorted(pieces | set(letters)), 1)}
+        self.size = len(numbers)
+        children: defaultdict[tuple[int, ...], list[int]] = defaultdict(list)
+        for start in sorted({p[:n] for p in numbers for n in range(1, len(p) + 1)}):
+            children[start[:-1]].append(start[-1])
+        width = len(letters) + 2
+        parent, base, todo, free, last = [-1] * width, {}, [((), 0)], width, width
+        for start, node in todo:
+            codes = children.get(start)
+            if codes:
+                # Single letters fill the gaps that groups of letters leave.
+                at = free if len(codes) == 1 else max(free, last)
+                while any(parent[at - codes[0] + c] != -1 for c in codes if at - codes[0] + c < len(parent)):
+                    at += 1
+                base[node] = at - codes[0]
+                parent += [-1] * (base[node] + codes[-1] + 1 - len(parent))
+                for c in codes:
+                    parent[base[node] + c] = node
+                    todo.append(((*start, c), base[node] + c))
+                free, last = (at, last) if len(codes) == 1 else (free, at)
+        self.parent = np.array(parent + [-1] * width, np.int32)
+        self.base = np.zeros(len(self.parent), np.int32)
+        self.base[list(base)] = list(base.values())
+        # Each node's piece, or the number of pieces for a mere beginning.
+        self.piece = np.full(len(self.parent), self.size, np.int32)
+        self.piece[[node for _, node in todo]] = [numbers.get(start, self.size) for start, _ in todo]
 
     def __len__(self) -> int:
-        return len(self.keys)
+        return self.size
 
     def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each end, piece length and word, the piece's number (or
         ``len(self)`` for none); and the words' lengths. Both with the start mark."""
-        codes = letter_matrix([WORD_START + w for w in words], self.alphabet, self.other).T.copy()
-        found = np.full((len(codes), MAX_PIECE, len(words)), len(self), np.int64)
-        key = np.zeros_like(codes)
-        for n in range(min(MAX_PIECE, len(codes))):
-            # The key of the n + 1 letters that end at each place.
-            key[n:] = key[n:] + (codes[: len(codes) - n] << 12 * n)
-            at = np.minimum(np.searchsorted(self.keys, key[n:]), len(self) - 1)
-            found[n:, n] = np.where((self.keys[at] == key[n:]) & (codes[n:] >= 0), at, len(self))
+        codes = letter_matrix([WORD_START + w for w in words], self.alphabet, self.other).T.astype(np.int32)
+        ends, size = codes.shape
+        found = np.full((ends, ends, size), len(self), np.int32)
+        flat, pieces = codes.ravel(), found.ravel()
+        # Places that pieces may reach, in ``flat`` and in ``pieces``, and the nodes before them.
+        at = np.flatnonzero(flat >= 0)
+        to = (np.arange(ends)[:, None] * ends * size + np.arange(size)).ravel()[at]
+        node = np.zeros(len(at), np.int32)
+        while len(at):
+            after = self.base.take(node) + flat.take(at)
+            there = np.flatnonzero(self.parent.take(after) == node)
+            at, to, node = at.take(there), to.take(there), after.take(there)
+            pieces[to] = self.piece.take(node)
+            at, to = at + size, to + (ends + 1) * size
+            there = np.flatnonzero((at < len(flat)) & (flat.take(at, mode="clip") >= 0))
+            at, to, node = at.take(there), to.take(there), node.take(there)
         return found, (codes >= 0).sum(axis=0)
 
 
+def _ending(found: np.ndarray, end: int, none: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The pieces that end after ``end`` letters, by where they begin: that
+    place, the words that have one there, and the pieces."""
+    for n in range(end):
+        words = np.flatnonzero(found[end - 1, n] < none)
+        if len(words):
+            yield end - 1 - n, words, found[end - 1, n, words]
+
+
 def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Per number of letters, word and language: the summed probability of
     all segmentations of the word's beginning."""
     out = np.zeros((len(found) + 1, found.shape[2], chances.shape[1]))
     out[0] = 1
     for end in range(1, len(out)):
-        for n in range(min(MAX_PIECE, end)):
-            out[end] += out[end - 1 - n] * chances.take(found[end - 1, n], axis=0)
+        for begin, words, pieces in _ending(found, end, len(chances)):
+            out[end, words] += out[begin].take(words, axis=0) * chances.take(pieces, axis=0)
     return out
 
 
@@ -81,33 +121,32 @@ def word_scores(vocabulary: PieceVocabulary, chances: np.ndarray, words: list[st
     out = np.zeros((len(words), chances.shape[1]))
     for rows, part in _parts(words):
         found, lengths = vocabulary.lattice(part)
-        np.add.at(out, rows, np.log(forward(found, _with_none(chances))[lengths, np.arange(len(part))]))
+        np.add.at(out, rows, np.log(forward(found, chances)[lengths, np.arange(len(part))]))
     return out
 
 
 def piece_counts(vocabulary: PieceVocabulary, chances: np.ndarray, words: list[str], times: np.ndarray) -> np.ndarray:
     """Expected number of times that each piece is used when ``words`` occur
     ``times`` (by word and language) often."""
-    chances, counts = _with_none(chances), np.zeros((len(vocabulary) + 1, chances.shape[1]))
+    counts = np.zeros_like(chances)
     for rows, part in _parts(words):
         found, lengths = vocabulary.lattice(part)
         before = forward(found, chances)
         after = np.zeros_like(before)
+        pieces_used, times_used = [], []
         whole = lengths, np.arange(len(part))
         after[whole] = times[rows] / before[whole]
         for end in range(len(found), 0, -1):
-            for n in range(min(MAX_PIECE, end)):
-                piece = found[end - 1, n]
-                used = chances.take(piece, axis=0) * after[end]
-                after[end - 1 - n] += used
-                used *= before[end - 1 - n]
-                for language in range(chances.shape[1]):
-                    counts[:, language] += np.bincount(piece, used[:, language], len(counts))
-    return counts[:-1]
-
-
-def _with_none(chances: np.ndarray) -> np.ndarray:
-    return np.concatenate([chances, np.zeros((1, chances.shape[1]))])
+            for begin, here, pieces in _ending(found, end, len(chances)):
+                used = chances.take(pieces, axis=0) * after[end].take(here, axis=0)
+                after[begin, here] += used
+                used *= before[begin].take(here, axis=0)
+                pieces_used.append(pieces)
+                times_used.append(used)
+        pieces, used = np.concatenate(pieces_used), np.concatenate(times_used)
+        for language in range(chances.shape[1]):
+            counts[:, language] += np.bincount(pieces, used[:, language], len(counts))
+    return counts
 
 
 def _parts(words: list[str]) -> Iterator[tuple[np.ndarray, list[str]]]:

@@ -147,6 +147,17 @@ def test_forward_sums_all_segmentations():
     assert np.isclose(np.exp(language_id.word_scores(vocabulary, chances, ["abba"])[0, 0]), total(5))
 
 
+def test_pieces_of_any_length_count():
+    vocabulary = language_id.PieceVocabulary(["▁about", "t", "internationally", "abo"])
+    whole = np.zeros((len(vocabulary), 1))
+    found, lengths = vocabulary.lattice(["about", "internationally"])
+    assert list(lengths) == [6, 16]
+    assert found[5, 5, 0] < len(vocabulary) and found[15, 14, 1] < len(vocabulary) and found[4, 4, 0] == len(vocabulary)
+    whole[found[5, 5, 0]] = 0.25
+    assert np.isclose(np.exp(language_id.word_scores(vocabulary, whole, ["about"])[0, 0]), 0.25)
+    assert np.isclose(language_id.piece_counts(vocabulary, whole, ["about"], np.full((1, 1), 3.0)).sum(), 3)
+
+
 def test_held_out_languages_and_odd_texts(spark, data_root):
     got = jobs.document_languages(spark, f"{data_root}/sf0.01").join(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id")
     right = got.where("held_out and lang is not null").selectExpr("avg(cast(lang = lang_pred as double))").first()[0]
