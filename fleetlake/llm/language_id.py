@@ -9,6 +9,7 @@ maximisation over the same segmentations.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.words import TEXTS_AT_ONCE, expected_sample, letter_matrix, number_words, slices, small_batches, sums_by_text
+from fleetlake.llm.words import TEXTS_AT_ONCE, letter_matrix, number_words, slices, small_batches, sums_by_text
 
 UNDETERMINED = "und"
 
@@ -178,19 +179,25 @@ class LanguageModel:
         return np.where(spoken, np.array(self.languages, object)[best], UNDETERMINED), np.where(spoken, sure, 0.0)
 
 
-def fit_languages(labelled: DataFrame, pieces: Iterable[str], id_col: str = "doc_id", fit_rows: int = 20_000, rounds: int = 2, max_languages: int = 200) -> LanguageModel:
+def fit_languages(labelled: DataFrame, pieces: Iterable[str], id_col: str = "doc_id", fit_rows: int = 20_000, least_rows: int = 1_000, rounds: int = 2, max_languages: int = 200) -> LanguageModel:
     """A model of the languages in column ``lang`` of ``labelled``, which
     also has ``text``. It is fitted on about ``fit_rows`` rows, chosen by a
-    hash of their id; rows with a null text or language are left out."""
+    hash of their id and text. Of a language that would have fewer than
+    ``least_rows`` among them, about that many are chosen, or all if there are
+    no more. Rows with a null text or language are left out."""
     spark = labelled.sparkSession
     small_batches(spark)
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    languages = sorted(r["lang"] for r in labelled.select("lang").distinct().limit(max_languages + 1).collect())
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).limit(max_languages + 1).collect()}
+    languages = sorted(sizes)
     if len(languages) > max_languages:
         raise ValueError(f"more than {max_languages} languages")
     vocabulary = PieceVocabulary(pieces)
     chances = np.full((len(vocabulary), len(languages)), 1 / len(vocabulary))
-    sample = expected_sample(labelled, fit_rows, id_col).select("text", "lang")
+    shares = [max(fit_rows / sum(sizes.values()), least_rows / sizes[x]) for x in languages]
+    limits = [F.lit(v) for x, share in zip(languages, shares, strict=True) for v in (x, math.ceil(1_000_000 * min(share, 1)))]
+    drawn = F.pmod(F.xxhash64(F.lit("sample"), id_col, "text"), F.lit(1_000_000))
+    sample = labelled.where(drawn < F.create_map(*limits)[F.col("lang")]).select("text", "lang") if languages else labelled
     for _ in range(rounds if languages else 0):
         shared = spark.sparkContext.broadcast((vocabulary, chances))
 

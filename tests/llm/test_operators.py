@@ -167,6 +167,15 @@ def test_held_out_languages_and_odd_texts(spark, data_root):
     assert {r["doc_id"]: r["lang_pred"] for r in judged} == {0: "und", 1: "und", 2: "und", 3: "en", 4: "und"}
 
 
+def test_rare_languages_are_learnt(spark):
+    # "xx" is a language made up for the test.
+    rows = [(i, "the cat and the dog", "en") for i in range(2_000)] + [(None, f"gatoh dethen {'an' * i}", "xx") for i in range(3)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(labelled, ["▁the", "▁gatoh", "▁dethen", "▁dog"], fit_rows=20)
+    assert model.languages == ["en", "xx"] and (model.chances.max(axis=0) > 2 / len(model.vocabulary)).all()
+    assert list(model.predict(["the dog", "dethen gatoh"])[0]) == ["en", "xx"]
+
+
 def test_stems_match_with_one_edit():
     automaton = toxicity.StemAutomaton(["stupid", "scum"])
     words = ["stupid", "stupidly", "stupd", "stuupid", "atupid", "stpd", "scum", "scun", "other", ""]
