@@ -28,6 +28,8 @@ from fleetlake.session import checked_broadcast, materialize, run_folder
 FUZZY_FROM = 5
 SHORTEST, LONGEST = 3, 10
 NONE = 1 << 30
+# Stems of one automaton; its states grow with them.
+STEMS_AT_ONCE = 200
 
 # Words that introduce somebody else's words.
 REPORTING = frozenset("said says wrote writes called quote quoted cited reported sagte schrieb dit écrit dijo escribió".split())
@@ -102,9 +104,30 @@ class StemAutomaton:
         return out
 
 
+@dataclass
+class Lexicon:
+    """Any number of stems, in automata of bounded size. A match is numbered
+    as one automaton of all stems would do it, and the best one counts."""
+
+    stems: list[str]
+    automata: list[StemAutomaton] = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.automata = [StemAutomaton(self.stems[at : at + STEMS_AT_ONCE]) for at in range(0, len(self.stems), STEMS_AT_ONCE)]
+
+    def match(self, words: list[str]) -> np.ndarray:
+        """The best match of each word's beginning, or NONE."""
+        out = np.full(len(words), NONE)
+        for number, automaton in enumerate(self.automata):
+            found = automaton.match(words)
+            edits, stem = np.divmod(found, len(automaton.stems))
+            out = np.minimum(out, np.where(found == NONE, NONE, edits * len(self.stems) + number * STEMS_AT_ONCE + stem))
+        return out
+
+
 @dataclass
 class ToxicityModel:
-    automaton: StemAutomaton
+    lexicon: Lexicon
     # Log odds of a text without any match, and what each match adds.
     base: float
     weights: np.ndarray
@@ -114,7 +137,7 @@ class ToxicityModel:
     def matches(self, texts: list[str]) -> Iterator[dict[int, float]]:
         """For each text its matches, each with the weight of its context."""
         words, numbers, counts = number_words(texts)
-        by_word = self.automaton.match(words)
+        by_word = self.lexicon.match(words)
         hits = by_word[numbers] != NONE
         ends = np.cumsum(counts)
         any_hit = np.concatenate([[0], np.cumsum(hits)])
@@ -150,15 +173,14 @@ def _stems_of(texts: Iterable[str]) -> Iterator[tuple[int, set[str]]]:
         yield int(signature >> np.uint64(1)), {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
 
 
-def fit_toxicity(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id", fit_rows: int = 20_000, least_texts: int = 4, least_ratio: float = 60.0, max_stems: int = 200) -> ToxicityModel:
+def fit_toxicity(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id", fit_rows: int = 20_000, least_texts: int = 4, least_ratio: float = 60.0) -> ToxicityModel:
     """A model learnt from ``toxic`` (0 or 1) of ``labels`` and ``text`` of
     ``texts``, which share ``id_col``.
 
     It is fitted on about ``fit_rows`` labels, chosen by a hash of their id;
     null labels are left out. A stem is a word beginning that at
     least ``least_texts`` toxic texts have, near copies counted once, and
-    whose share among toxic texts is ``least_ratio`` times that among others;
-    the ``max_stems`` most frequent ones are used.
+    whose share among toxic texts is ``least_ratio`` times that among others.
     """
     spark = labels.sparkSession
     small_batches(spark)
@@ -187,20 +209,20 @@ def fit_toxicity(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id", fi
 
     others = dict(rows.where("toxic = 0").select("text").mapInArrow(count_stems, "stem string, n long").groupBy("stem").agg(F.sum("n")).toPandas().itertuples(index=False, name=None))
     telling = {s: n for s, n in frequent.items() if n * (n_other + 1) >= least_ratio * (others.get(s, 0) + 0.5) * (n_toxic + 1)}
-    automaton = StemAutomaton(sorted(_longest(telling), key=lambda s: (-telling[s], s))[:max_stems])
+    lexicon = Lexicon(sorted(_longest(telling), key=lambda s: (-telling[s], s)))
 
     # How many texts of either kind have each match, exact or misspelt.
-    blank = spark.sparkContext.broadcast(ToxicityModel(automaton, 0.0, np.zeros(0)))
+    blank = spark.sparkContext.broadcast(ToxicityModel(lexicon, 0.0, np.zeros(0)))
 
     def count_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [(label, m) for label, matches in zip(batch.column("toxic").to_pylist(), blank.value.matches(batch.column("text").to_pylist()), strict=True) for m in matches]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["toxic", "match"])
 
-    seen = np.zeros((2, 2 * len(automaton.stems)))
+    seen = np.zeros((2, 2 * len(lexicon.stems)))
     for r in rows.mapInArrow(count_matches, "toxic long, match long").groupBy("toxic", "match").count().collect():
         seen[r["toxic"], r["match"]] = r["count"]
-    return ToxicityModel(automaton, *_weights(seen, n_toxic, n_other))
+    return ToxicityModel(lexicon, *_weights(seen, n_toxic, n_other))
 
 
 def _longest(telling: dict[str, int]) -> Iterator[str]:

@@ -182,6 +182,19 @@ def test_stems_match_with_one_edit():
     assert [int(m) if m != toxicity.NONE else None for m in automaton.match(words)] == [0, 0, 2, 2, 2, None, 1, None, None, None]
 
 
+def test_stems_of_any_number_count(spark):
+    # Made-up words stand for a large abusive vocabulary.
+    terms = [2 * (a + b + c) for a in "bdfgklm" for b in "aeiou" for c in "nprstvz"]
+    rng = random.Random(6)
+    common = [f"w{a}{b}" for a in "abcde" for b in "abcdefghij"]
+    docs = frame(spark, [" ".join([*rng.choices(common, k=6), *term]) for term in [[t] for t in terms for _ in range(4)] + [[]] * 1_000])
+    model = toxicity.fit_toxicity(docs.selectExpr("doc_id", "cast(doc_id < 980 as int) as toxic"), docs, least_texts=1, least_ratio=2.0)
+    without, *scores = model.scores(["all is well", *terms])
+    assert len(terms) == 245 and min(scores) > without
+    words = [*terms, *(t[1:] for t in terms), "other"]
+    assert list(toxicity.Lexicon(terms).match(words)) == list(toxicity.StemAutomaton(terms).match(words))
+
+
 def test_toxicity_of_held_out_texts(spark, data_root):
     scored = jobs.document_toxicity(spark, f"{data_root}/sf0.01").join(spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").where("held_out").toPandas()
     assert scored.loc[scored["toxic"] == 0, "predicted"].mean() < 0.02
