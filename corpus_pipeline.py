@@ -50,7 +50,7 @@ def _as_text(kept: pd.Series) -> pd.Series:
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has, and drops documents of
     which nothing else is left."""
-    cut = suffix_dedup.remove_repeats(docs, length=50).where("n_removed = 0 or n_removed < n_bytes")
+    cut = suffix_dedup.remove_repeats(_with_key(docs), length=50, id_col="_key").where("n_removed = 0 or n_removed < n_bytes")
     changed = F.col("n_removed") > 0
     cut = cut.withColumn("text", F.when(changed, _as_text("kept")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)

@@ -106,7 +106,9 @@ def mix_sources(
         "_source string, _no int, source_size long, target double, _quota long, _shards long",
     )
     placed = df.join(F.broadcast(plan), F.col(source_col).eqNullSafe(F.col("_source"))).drop("_source")
-    placed = placed.withColumn("_order", F.xxhash64(F.lit(seed), F.col(id_col))).withColumn("_shard", F.pmod(F.xxhash64("_order"), "_shards"))
+    # Rows that share an id, or have none, are told apart by their other values; maps have no hash.
+    others = [c for c, kind in df.dtypes if c != id_col and "map<" not in kind and "variant" not in kind]
+    placed = placed.withColumn("_order", F.xxhash64(F.lit(seed), id_col, *(F.col(f"`{c}`") for c in others))).withColumn("_shard", F.pmod(F.xxhash64("_order"), "_shards"))
 
     def split(shards: pa.Table) -> pa.Table:
         shards = shards.sort_by("_shard")

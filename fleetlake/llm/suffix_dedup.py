@@ -322,7 +322,7 @@ def remove_repeats(df: DataFrame, length: int = 50, id_col: str = "doc_id", text
     documents = df.withColumns({
         "_id": F.coalesce(F.col(id_col), F.lit(2**63 - 1)).cast("long"),
         "_text": F.coalesce(F.col(text_col), F.lit("")).cast("binary"),
-        "_group": F.pmod(F.xxhash64(id_col), F.lit(GROUPS * parts)).cast("int"),
+        "_group": F.pmod(F.xxhash64(id_col, text_col), F.lit(GROUPS * parts)).cast("int"),
     })
     texts = documents.select("_group", "_id", "_text")
     common = spark.sparkContext.broadcast(_common_parts(expected_sample(texts, sample_rows, "_id"), sample_rows))

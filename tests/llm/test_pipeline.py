@@ -63,6 +63,16 @@ def test_each_stage_takes_what_it_should(spark, tables):
     assert mixed and all(0 < r["taken"] <= 3 * r["size"] for r in mixed)
 
 
+def test_passages_that_only_documents_without_an_id_share(spark, tables):
+    folder, _ = tables
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghilmnorstu", k=6)) for _ in range(2_000)]
+    passage = sentence(rng, words, 30)
+    docs = spark.createDataFrame([(None, f"{sentence(rng, words, 50)} {passage} {sentence(rng, words, 50)}", "en", "a", 1) for _ in range(6)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [r["text"] for r in corpus_pipeline.without_repeats(spark, docs, folder).collect()]
+    assert len(kept) == 6 and sum(passage in t for t in kept) == 1
+
+
 def test_benchmark_text_without_an_id_goes(spark, tables):
     folder, rows = tables
     kept = corpus_pipeline.without_benchmarks(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder).collect()
