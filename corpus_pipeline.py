@@ -24,8 +24,9 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language that the labelled ones teach, such as
-    those without any letter, and fills in missing languages."""
+    """Drops documents without any letter, and fills in missing languages with
+    the likeliest of those that labelled documents have. Texts in a language
+    that no label names stay, and a missing one is then filled in wrongly."""
     model = language_id.fit_languages(docs, jobs.vocabulary_pieces())
     judged = language_id.identify_language(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
     return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
