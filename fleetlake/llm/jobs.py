@@ -17,13 +17,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import chat_format, decontamination, language_id, simhash, source_mix, suffix_dedup, token_count, toxicity, url_filter, vector_search
+from fleetlake.llm import (
+    chat_format, decontamination, importance, language_id, quality, simhash, source_mix, suffix_dedup, token_align, token_count, toxicity, url_filter, vector_search,
+)
 from fleetlake.session import materialize, run_folder
 from fleetlake.sources.tables import read_table
 
 DOCUMENTS = "documents"
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 CHAT_RANKS = "byte_bpe_50k.tiktoken"
 
 URL_RULES = (
@@ -38,6 +41,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.7
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> bytes:
@@ -128,6 +132,32 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
 
 
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document, and how
+    common the linked pairs are in all documents."""
+    a, b = token_align.ByteLevelTokens(read_tokenizer(BYTE_LEVEL).decode()), token_align.PieceTokens(read_tokenizer(PIECE_MODEL))
+    aligned = token_align.align_tokens(read_table(spark, sf_dir, DOCUMENTS).select("doc_id", "text"), a, b)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    aligned = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest.alias("groups_sha256"), "pairs"), run_folder(spark, "token-alignments"))
+    return token_align.weigh_links(aligned, a, b).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Draws the twentieth of the documents that is most like benchmark texts."""
+    documents = read_table(spark, sf_dir, DOCUMENTS).select("doc_id", "text")
+    gains = importance.bucket_gains(importance.count_buckets(documents), importance.count_buckets(read_table(spark, sf_dir, "benchmark")))
+    drawn = importance.draw_documents(importance.weigh_texts(documents, gains).drop("text"), percent=5, least_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How good every document is; a quarter of the labels is held out."""
+    documents = read_table(spark, sf_dir, DOCUMENTS).select("doc_id", "text")
+    model = quality.fit_quality(read_table(spark, sf_dir, "labels").where(fold_of("doc_id", 4) != 2), documents)
+    scored = quality.score_quality(documents, model)
+    return scored.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
 def formatted_digests(conversations: DataFrame) -> DataFrame:
     """Formats conversations and describes what can be read back from the
     token ids and masks: turns, texts under the loss mask and length."""

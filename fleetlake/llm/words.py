@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Runs of letters of any script.
@@ -67,3 +67,10 @@ def expected_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
     there are fewer."""
     n = df.count()
     return df if n <= rows else df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * rows / n))
+
+
+def with_fields(df: DataFrame, struct: Column, names: list[str]) -> DataFrame:
+    """``df`` with the fields of ``struct``, called ``names``, as columns. They
+    replace columns of the same name; no other column is touched."""
+    replaced = {n.lower() for n in names}
+    return df.select(*(F.col(f"`{c}`") for c in df.columns if c.lower() not in replaced), F.inline(F.array(struct)))
