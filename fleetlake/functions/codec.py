@@ -122,7 +122,11 @@ def _only_element(text: Column, element: T.DataType, typed: Callable[[Column], C
     """The text parsed as the one element of a list. It is parsed once,
     however often ``typed`` refers to the element."""
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(element), _JSON_OPTIONS)
-    return F.get(F.transform(F.array(parsed), lambda found: F.when(F.size(found) == 1, typed(F.get(found, F.lit(0))))), F.lit(0))
+    # The parser stops where the list ends, so a text with a bracket after its
+    # object could end the list early. An element put behind would then be missing.
+    followed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), T.ArrayType(T.MapType(_S, _S)), _JSON_OPTIONS)
+    whole = text.rlike(r"\}\s*$") & (~text.rlike(r"\}\s*\]") | (F.size(followed) == 2))
+    return F.get(F.transform(F.array(parsed), lambda found: F.when((F.size(found) == 1) & whole, typed(F.get(found, F.lit(0))))), F.lit(0))
 
 
 def _time(value: Column) -> Column:

@@ -46,6 +46,15 @@ def test_broken_values_give_all_nulls(spark):
     assert decode(spark, broken) == [(None,) * 4] * len(broken)
 
 
+def test_nothing_may_follow_the_object(spark):
+    good = '{"a":"x","list":[{"b":1}]}'
+    broken = [good + more for more in ("]", "] junk", "]]", "],[1", "],{}", ',{"a":"y"}', " {}", "}", " x}")]
+    assert decode(spark, broken) == [(None,) * 4] * len(broken)
+    assert decode(spark, [good, f" {good}\n"]) == [("x", None, None, None)] * 2
+    df = spark.createDataFrame([(t,) for t in [good, *broken]], "v string")
+    assert [r[0] for r in df.select(is_json_object(F.col("v"))).collect()] == [True] + [False] * len(broken)
+
+
 def test_json_object_test(spark):
     texts = ['{"a":1}', "{}", "[1]", '"x"', '{"a":', "", None]
     df = spark.createDataFrame([(t,) for t in texts], "v string")
