@@ -7,14 +7,14 @@ are never mixed column by column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.rules import congestion_level, round_half_up
 from fleetlake.operators.lookups import best_traffic, best_weather
 from fleetlake.session import checked_broadcast
 
-OBSERVED, FALLBACK = "observed", "fallback"
+OBSERVED, LAST_KNOWN, FALLBACK = "observed", "last_known", "fallback"
 
 # Catalogue tables above this many rows are joined with a shuffle.
 CATALOGUE_BROADCAST_ROWS = 100_000
@@ -53,6 +53,31 @@ def with_traffic(ticks: DataFrame, responses: DataFrame, source_col: str = "sour
     ).drop("_hit")
 
 
+def with_last_known_traffic(ticks: DataFrame, responses: DataFrame) -> DataFrame:
+    """``ticks`` (``tick_id``, ``camera_id``, ``ts``) with their own traffic
+    reading, or else the latest strictly earlier one of the same camera.
+
+    ``reading`` holds the reading's ``ts``, ``tick_id`` and speeds; it is null
+    where there is none, or where the tick lacks a camera or a time. Readings
+    at one instant are told apart by the greatest ``tick_id``.
+
+    The search goes through an hour of a camera at a time, and starts from the
+    last reading of the hours before, so a busy camera spreads over tasks.
+    """
+    own = best_traffic(responses).select(F.col("id").alias("tick_id"), "current_speed", "free_flow_speed")
+    reading = F.when(F.col("current_speed").isNotNull(), F.struct("ts", "tick_id", "current_speed", "free_flow_speed"))
+    read = ticks.join(own, "tick_id", "left").withColumn("own", reading).drop("current_speed", "free_flow_speed")
+    usable = F.when(F.col("ts").isNotNull(), F.col("own"))
+    hourly = read.withColumn("hour", F.date_trunc("hour", "ts"))
+    before = Window.partitionBy("camera_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = hourly.where("hour is not null").groupBy("camera_id", "hour").agg(F.max(usable).alias("last")).select("camera_id", "hour", F.max("last").over(before).alias("carried"))
+    within = Window.partitionBy("camera_id", "hour").orderBy(F.unix_micros("ts")).rangeBetween(Window.unboundedPreceding, -1)
+    known = F.when(F.col("camera_id").isNotNull() & F.col("ts").isNotNull(), F.coalesce("recent", "carried"))
+    found = hourly.withColumn("recent", F.max(usable).over(within)).join(earlier, ["camera_id", "hour"], "left")
+    source = F.when(F.col("own").isNotNull(), OBSERVED).when(known.isNotNull(), LAST_KNOWN).otherwise(FALLBACK)
+    return found.select(*ticks.columns, source.alias("source"), F.coalesce("own", known).alias("reading"))
+
+
 def with_vehicle_specs(ticks: DataFrame, journeys: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Ticks joined through their journey (``spec_id``, ``vehicle_type``) to
     the catalogue row of its ``spec_id``; unknown journeys or specs give

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.rules import HEAVY, LIGHT, MODERATE, congestion_level
-from fleetlake.operators.enrich import OBSERVED, with_traffic, with_vehicle_specs, with_weather
+from fleetlake.operators.enrich import OBSERVED, with_last_known_traffic, with_traffic, with_vehicle_specs, with_weather
 from fleetlake.operators.lookups import best_traffic, best_weather, extract_traffic, extract_weather
 from fleetlake.session import checked_broadcast, use_utc
 from fleetlake.sources.tables import (
@@ -171,3 +171,16 @@ SELECT s.fuel_type, COALESCE(j.vehicle_type, 'private') AS vehicle_type,
 FROM journeys j LEFT JOIN vehicle_specs s ON s.spec_id = j.spec_id
 GROUP BY 1, 2
 """
+
+
+def last_known_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Traffic at every distinct fix: observed, or else what the same camera
+    saw last, with the reading's age."""
+    use_utc(spark)
+    ticks = distinct_ticks(read_table(spark, folder, POSITIONS)).select("tick_id", "camera_id", "ts")
+    found = with_last_known_traffic(ticks, read_table(spark, folder, TRAFFIC_RESPONSES))
+    age = F.when(F.col("source") == OBSERVED, F.lit(0)).otherwise(F.unix_micros("ts") - F.unix_micros("reading.ts"))
+    return found.select(
+        "tick_id", "source", F.col("reading.tick_id").alias("source_tick_id"), age.cast("long").alias("age_us"), "reading.current_speed",
+        "reading.free_flow_speed", congestion_level("reading.current_speed", "reading.free_flow_speed").alias("traffic_level"),
+    )

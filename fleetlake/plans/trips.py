@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.rules import speed_zone
+from fleetlake.operators.arrivals import forecast_arrivals
 from fleetlake.operators.trips import daily_distances, simultaneous_journeys, until_arrival
 from fleetlake.operators.trips import planned_arrivals as planned
 from fleetlake.operators.trips import step_track as track
 from fleetlake.operators.trips import trip_durations as durations
 from fleetlake.operators.trips import trip_summaries as summaries
-from fleetlake.session import use_utc
+from fleetlake.session import materialize, run_folder, use_utc
 from fleetlake.sources.tables import JOURNEY_STEPS, JOURNEYS, POSITIONS, distinct_ticks, read_table
 
 # Accuracy of the percentile sketch: rank error at most 1 / accuracy.
 PERCENTILE_ACCURACY = 100_000
+# Journeys from here on are forecast from those before.
+FORECAST_FROM = "2025-03-24 00:00:00"
 
 
 def _fixes(spark: SparkSession, folder: str) -> DataFrame:
@@ -190,3 +193,12 @@ SELECT device_id, (SELECT COUNT(*) FROM j WHERE j.device_id = n.device_id) AS jo
        MAX(n) AS peak_journeys, arg_min(s, (-n, s)) AS peak_start
 FROM n GROUP BY device_id
 """
+
+
+def arrival_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the vehicles of later journeys still need at each fix, learnt
+    from journeys that started before ``FORECAST_FROM``."""
+    use_utc(spark)
+    located = read_table(spark, folder, POSITIONS).where("ts is not null and lat is not null and lon is not null")
+    fixes = materialize(distinct_ticks(located).select("tick_id", "journey_id", "ts", "lat", "lon"), run_folder(spark, "located-fixes"))
+    return forecast_arrivals(fixes, FORECAST_FROM)

@@ -1,5 +1,6 @@
 """Lookup, enrichment and record jobs against brute-force Python."""
 
+import datetime as dt
 import os
 from collections import defaultdict
 
@@ -140,7 +141,6 @@ def test_encode_gps_messages_round_trip(spark, folder):
 def test_incident_records(spark, folder):
     df = geo.incident_records_of_fixes(spark, folder)
     ids = df.select("id", "incidentId").collect()
-    assert all(r["incidentId"] is not None for r in ids if r["incidentId"] is not None)
     masked = df.withColumn("incidentId", F.when(F.col("incidentId").isNotNull(), F.lit("set")))
     same(masked, ref.incident_records(folder))
     issued = [r["incidentId"] for r in ids if r["incidentId"] is not None]
@@ -182,3 +182,23 @@ def test_congestion_by_weather(spark, folder):
             a[{"HEAVY": 1, "MODERATE": 2, "LIGHT": 3}[level]] += 1
             a[4].append(cur)
     same(lookups.congestion_by_weather(spark, folder), [(c, *a[:4], sum(a[4]) / a[0]) for c, a in g.items()])
+
+
+def test_last_known_traffic(spark, folder):
+    fixes = {p["tick_id"]: p for p in ref.ticks(folder)}
+    own = {t: (cur, free, level) for t, _, source, cur, free, _, _, level in ref.traffic_enrich(folder) if source == "observed"}
+    by_camera = defaultdict(list)
+    for t in own:
+        if fixes[t]["ts"] is not None:
+            by_camera[fixes[t]["camera_id"]].append((fixes[t]["ts"], t))
+    exp = []
+    for t, p in fixes.items():
+        earlier = [] if t in own or p["ts"] is None or p["camera_id"] is None else [x for x in by_camera[p["camera_id"]] if x[0] < p["ts"]]
+        if t in own:
+            exp.append((t, "observed", t, 0, *own[t]))
+        elif earlier:
+            ts, source = max(earlier)
+            exp.append((t, "last_known", source, (p["ts"] - ts) // dt.timedelta(microseconds=1), *own[source]))
+        else:
+            exp.append((t, "fallback", *[None] * 5))
+    same(lookups.last_known_traffic(spark, folder), exp)
