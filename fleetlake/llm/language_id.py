@@ -10,7 +10,7 @@ maximisation over the same segmentations.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -26,9 +26,13 @@ UNDETERMINED = "und"
 
 # Begins every word, as vocabularies write it.
 WORD_START = "▁"
-# Letters after which a longer word is cut; the parts are scored as words.
+# Letters after which learning cuts a longer word; scoring cuts none.
 MAX_WORD = 24
 CHUNK = 5_000
+# Letters of a group of words, and of a stretch of one, that are scored at a time.
+LETTERS_AT_ONCE, STRETCH = 125_000, 2_000
+# Sums that fall below this are scaled up.
+TINY = 1e-100
 
 
 @dataclass
@@ -46,7 +50,7 @@ class PieceVocabulary:
         self.other = 1
         # Every letter is a piece, so that each word can be cut.
         numbers = {(self.other,): 0} | {tuple(self.alphabet[c] for c in p): i for i, p in enumerate(sorted(pieces | set(letters)), 1)}
-        self.size = len(numbers)
+        self.size, self.longest = len(numbers), max(map(len, numbers))
         children: defaultdict[tuple[int, ...], list[int]] = defaultdict(list)
         for start in sorted({p[:n] for p in numbers for n in range(1, len(p) + 1)}):
             children[start[:-1]].append(start[-1])
@@ -75,32 +79,37 @@ class PieceVocabulary:
     def __len__(self) -> int:
         return self.size
 
-    def lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def codes(self, words: list[str]) -> np.ndarray:
+        """A column of letter codes for each word with its start mark, filled
+        up with -1."""
+        return letter_matrix([WORD_START + w for w in words], self.alphabet, self.other).T.astype(np.int32)
+
+    def lattice(self, codes: np.ndarray) -> np.ndarray:
         """For each end, piece length and word, the piece's number (or
-        ``len(self)`` for none); and the words' lengths. Both with the start mark."""
-        codes = letter_matrix([WORD_START + w for w in words], self.alphabet, self.other).T.astype(np.int32)
+        ``len(self)`` for none)."""
         ends, size = codes.shape
-        found = np.full((ends, ends, size), len(self), np.int32)
+        depth = min(ends, self.longest)
+        found = np.full((ends, depth, size), len(self), np.int32)
         flat, pieces = codes.ravel(), found.ravel()
         # Places that pieces may reach, in ``flat`` and in ``pieces``, and the nodes before them.
         at = np.flatnonzero(flat >= 0)
-        to = (np.arange(ends)[:, None] * ends * size + np.arange(size)).ravel()[at]
+        to = (np.arange(ends)[:, None] * depth * size + np.arange(size)).ravel()[at]
         node = np.zeros(len(at), np.int32)
         while len(at):
             after = self.base.take(node) + flat.take(at)
             there = np.flatnonzero(self.parent.take(after) == node)
             at, to, node = at.take(there), to.take(there), after.take(there)
             pieces[to] = self.piece.take(node)
-            at, to = at + size, to + (ends + 1) * size
+            at, to = at + size, to + (depth + 1) * size
             there = np.flatnonzero((at < len(flat)) & (flat.take(at, mode="clip") >= 0))
             at, to, node = at.take(there), to.take(there), node.take(there)
-        return found, (codes >= 0).sum(axis=0)
+        return found
 
 
 def _ending(found: np.ndarray, end: int, none: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """The pieces that end after ``end`` letters, by where they begin: that
     place, the words that have one there, and the pieces."""
-    for n in range(end):
+    for n in range(min(end, found.shape[1])):
         words = np.flatnonzero(found[end - 1, n] < none)
         if len(words):
             yield end - 1 - n, words, found[end - 1, n, words]
@@ -118,20 +127,49 @@ def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
 
 
 def word_scores(vocabulary: PieceVocabulary, chances: np.ndarray, words: list[str]) -> np.ndarray:
-    """Log probability of each word in each language."""
+    """Log probability of each word in each language. The sums go on over the
+    whole word, however long; those of as many letters as the longest piece has
+    are kept."""
     out = np.zeros((len(words), chances.shape[1]))
-    for rows, part in _parts(words):
-        found, lengths = vocabulary.lattice(part)
-        np.add.at(out, rows, np.log(forward(found, chances)[lengths, np.arange(len(part))]))
+    for rows in _alike(words):
+        codes = vocabulary.codes([words[i] for i in rows])
+        lengths = (codes >= 0).sum(axis=0)
+        recent = deque([np.ones((len(rows), chances.shape[1]))], vocabulary.longest)
+        scale = np.zeros_like(recent[0])
+        for first in range(0, len(codes), STRETCH):
+            # Pieces that end in this stretch may begin before it.
+            before = min(first, vocabulary.longest - 1)
+            found = vocabulary.lattice(codes[first - before : first + STRETCH])
+            for end in range(before + 1, len(found) + 1):
+                sums = np.zeros_like(scale)
+                for begin, here, pieces in _ending(found, end, len(chances)):
+                    sums[here] += recent[begin - end].take(here, axis=0) * chances.take(pieces, axis=0)
+                recent.append(sums)
+                done = lengths == first - before + end
+                out[rows[done]] = np.log(sums[done]) + scale[done]
+                low = (sums > 0) & (sums < TINY)
+                if low.any():
+                    for kept in recent:
+                        kept[low] /= TINY
+                    scale[low] += math.log(TINY)
     return out
 
 
+def _alike(words: list[str]) -> Iterator[np.ndarray]:
+    """The numbers of words of like length, with a bounded number of letters."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    order = np.argsort(lengths, kind="stable")
+    groups = np.cumsum(lengths[order]) // LETTERS_AT_ONCE
+    yield from (g for g in np.split(order, np.flatnonzero(np.diff(groups)) + 1) if len(g))
+
+
 def piece_counts(vocabulary: PieceVocabulary, chances: np.ndarray, words: list[str], times: np.ndarray) -> np.ndarray:
     """Expected number of times that each piece is used when ``words`` occur
     ``times`` (by word and language) often."""
     counts = np.zeros_like(chances)
     for rows, part in _parts(words):
-        found, lengths = vocabulary.lattice(part)
+        codes = vocabulary.codes(part)
+        found, lengths = vocabulary.lattice(codes), (codes >= 0).sum(axis=0)
         before = forward(found, chances)
         after = np.zeros_like(before)
         pieces_used, times_used = [], []
@@ -184,7 +222,8 @@ def fit_languages(labelled: DataFrame, pieces: Iterable[str], id_col: str = "doc
     also has ``text``. It is fitted on about ``fit_rows`` rows, chosen by a
     hash of their id and text. Of a language that would have fewer than
     ``least_rows`` among them, about that many are chosen, or all if there are
-    no more. Rows with a null text or language are left out."""
+    no more. Rows with a null text or language are left out. Words of more than
+    MAX_WORD letters are learnt from in parts."""
     spark = labelled.sparkSession
     small_batches(spark)
     labelled = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())

@@ -76,7 +76,7 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats:
 
 def mix_sources(
     df: DataFrame, weights: Sequence[float], id_col: str = "doc_id", source_col: str = "source", size_col: str = "size",
-    max_repeats: int = 3, block_words: int = 32, shard_words: int = 1_000_000, max_sources: int = 100_000, seed: int = 0,
+    max_repeats: int = 3, block_words: int = 32, shard_words: int = 1_000_000, max_sources: int = 100_000, seed: int = 0, together: bool = False,
 ) -> DataFrame:
     """``df`` with ``source_size``, ``target``, ``taken`` and ``picked`` for each row.
 
@@ -85,7 +85,9 @@ def mix_sources(
     how many of them the mix takes, repeats counted; at most ``max_repeats``
     times the size. ``picked`` has the runs of words that it takes, in order:
     the number of the first word, from 0, how many words, and how many times
-    they are taken. Null ids and repeated rows are rows like any other, an
+    they are taken. With ``together``, the blocks that a shard gives once more
+    are neighbours, and so most documents are taken whole or not at all.
+    Null ids and repeated rows are rows like any other, an
     empty table stays empty. Columns of ``df`` that have one of the four
     names are replaced. The sources and their sizes are held by the driver,
     which refuses more than ``max_sources``.
@@ -125,7 +127,7 @@ def mix_sources(
     def choose(rows: pa.Table) -> pa.Table:
         size = rows.column("_size").to_numpy()
         order = np.lexsort((size, rows.column("_order").to_numpy()))
-        document, *runs = take_blocks(size[order], rows.column("_blocks")[0].as_py(), block_words, [seed, rows.column("_no")[0].as_py(), rows.column("_shard")[0].as_py()])
+        document, *runs = take_blocks(size[order], rows.column("_blocks")[0].as_py(), block_words, [seed, rows.column("_no")[0].as_py(), rows.column("_shard")[0].as_py()], together)
         row = order[document]
         by_row = np.argsort(row, kind="stable")
         taken = np.zeros(len(size), np.int64)
@@ -137,7 +139,7 @@ def mix_sources(
     return placed.join(shares, ["_no", "_shard"]).groupBy("_no", "_shard").applyInArrow(choose, schema)
 
 
-def take_blocks(sizes: np.ndarray, blocks: int, block_words: int, seed: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def take_blocks(sizes: np.ndarray, blocks: int, block_words: int, seed: list[int], together: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The runs of words taken when ``blocks`` blocks are taken of the
     documents' words, laid end to end: for each run the document's number, the
     first word's number in it, how many words, and how many times."""
@@ -146,7 +148,8 @@ def take_blocks(sizes: np.ndarray, blocks: int, block_words: int, seed: list[int
     if not n:
         return (np.empty(0, np.int64),) * 4
     times = np.full(n, blocks // n, np.int64)
-    times[np.random.default_rng(seed).permutation(n)[: blocks % n]] += 1
+    random = np.random.default_rng(seed)
+    times[((random.integers(n) + np.arange(n)) % n if together else random.permutation(n))[: blocks % n]] += 1
     # A run ends with its document, or where the next block is taken more or less often.
     begins = ends - sizes
     cuts = np.union1d(begins[sizes > 0], (np.flatnonzero(np.diff(times)) + 1) * block_words)

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-# Texts that a worker gets, and whose distinct words it holds, at a time.
+# Texts that a worker gets, and whose distinct words it holds, at a time, and their bytes.
 TEXTS_AT_ONCE = 1_500
+BYTES_AT_ONCE = 4 << 20
 
 
 def small_batches(spark: SparkSession) -> None:
     """Lets the session send texts, which are long, to workers in batches of
-    at most TEXTS_AT_ONCE rows; a smaller setting stays."""
+    at most TEXTS_AT_ONCE rows, or fewer if so set, and about BYTES_AT_ONCE
+    bytes."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(name)) <= TEXTS_AT_ONCE:
         spark.conf.set(name, TEXTS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
 
 
 def slices(texts: pd.Series) -> Iterator[list[str]]:

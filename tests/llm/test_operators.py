@@ -1,7 +1,9 @@
 """Text operators against brute force, on small rows made up for the tests."""
 
+import math
 import os
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -140,18 +142,37 @@ def test_sainte_lague_takes_the_highest_quotients():
 def test_forward_sums_all_segmentations():
     vocabulary = language_id.PieceVocabulary(["▁a", "ab", "b", "▁ab", "ba"])
     chances = np.random.default_rng(0).random((len(vocabulary), 2))
-    found, _ = vocabulary.lattice(["abba"])
+    found = vocabulary.lattice(vocabulary.codes(["abba"]))
 
     def total(end):
-        return 1.0 if end == 0 else sum(total(end - 1 - n) * np.append(chances[:, 0], 0)[found[end - 1, n, 0]] for n in range(min(5, end)))
+        return 1.0 if end == 0 else sum(total(end - 1 - n) * np.append(chances[:, 0], 0)[found[end - 1, n, 0]] for n in range(min(found.shape[1], end)))
     assert np.isclose(np.exp(language_id.word_scores(vocabulary, chances, ["abba"])[0, 0]), total(5))
 
 
+def test_long_words_are_summed_whole(monkeypatch):
+    vocabulary = language_id.PieceVocabulary(["▁a", "ab", "b", "▁ab", "bab", "ba"])
+    chances = np.random.default_rng(0).random((len(vocabulary), 2)) * [0.3, 1e-9]
+    words = ["".join(random.Random(n).choices("abc", k=n)) for n in (1, 24, 25, 60, 61, 3_000)]
+    # Without a limit to numbers, sums need no scaling.
+    numbers = [[Fraction(float(c)) for c in column] for column in chances.T]
+    expected = []
+    for word in words:
+        found = vocabulary.lattice(vocabulary.codes([word]))[:, :, 0].tolist()
+        for own in numbers:
+            sums = [Fraction(1)]
+            for end, row in enumerate(found[:300], 1):
+                sums.append(sum(sums[end - 1 - n] * own[piece] for n, piece in enumerate(row[:end]) if piece < len(own)))
+            expected.append(math.log(sums[-1].numerator) - math.log(sums[-1].denominator))
+    monkeypatch.setattr(language_id, "STRETCH", 7)
+    got = language_id.word_scores(vocabulary, chances, [w[:299] for w in words])
+    assert np.allclose(got.ravel(), expected)
+    assert np.isfinite(language_id.word_scores(vocabulary, chances, words)).all()
+
+
 def test_pieces_of_any_length_count():
     vocabulary = language_id.PieceVocabulary(["▁about", "t", "internationally", "abo"])
     whole = np.zeros((len(vocabulary), 1))
-    found, lengths = vocabulary.lattice(["about", "internationally"])
-    assert list(lengths) == [6, 16]
+    found = vocabulary.lattice(vocabulary.codes(["about", "internationally"]))
     assert found[5, 5, 0] < len(vocabulary) and found[15, 14, 1] < len(vocabulary) and found[4, 4, 0] == len(vocabulary)
     whole[found[5, 5, 0]] = 0.25
     assert np.isclose(np.exp(language_id.word_scores(vocabulary, whole, ["about"])[0, 0]), 0.25)

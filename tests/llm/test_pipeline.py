@@ -91,6 +91,7 @@ def test_sources_have_their_share_of_the_mixed_text(spark, tables):
         rows = [r for r in got if r["source"] == source]
         words = sum(len(r["text"].split()) for r in rows)
         assert words == sum(r["taken"] for r in rows) and abs(words - rows[0]["target"]) <= 0.02 * rows[0]["target"] + 64
+    assert sum(r["taken"] == r["size"] for r in got) > 0.95 * len(got)
     assert all(r["text"] in texts[r["source"], r["doc_id"] - 1_000 * ord(r["source"])] and r["n_chars"] == len(r["text"]) for r in got)
 
 
