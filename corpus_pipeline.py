@@ -7,10 +7,8 @@ before the next one starts, so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.llm import decontamination, jobs, language_id, simhash, source_mix, suffix_dedup
 from fleetlake.session import materialize, run_folder
@@ -42,18 +40,17 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return once.union(repeated.dropDuplicates(["_key", "text"])).select(docs.columns)
 
 
-@F.pandas_udf(T.StringType())
-def _as_text(kept: pd.Series) -> pd.Series:
-    """Text of what is left; characters of which only a part is left go too."""
-    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+# What stands for bytes that are no character.
+BROKEN = "\ufffd"
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has, and drops documents of
-    which nothing else is left."""
+    which nothing else is left. Characters of which only a part is left go too,
+    with signs for broken characters in the same document."""
     cut = suffix_dedup.remove_repeats(_with_key(docs), length=50, id_col="_key").where("n_removed = 0 or n_removed < n_bytes")
     changed = F.col("n_removed") > 0
-    cut = cut.withColumn("text", F.when(changed, _as_text("kept")).otherwise(F.col("text")))
+    cut = cut.withColumn("text", F.when(changed, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit(BROKEN), F.lit(""))).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(docs.columns)
 
 
@@ -65,11 +62,12 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The text that the mix takes, in passages and as often as it takes them,
-    so that the sources' words come near their targets. ``taken`` has the words
-    of a passage, ``size`` those of its document."""
+    """The documents that the mix takes, as often as it takes them, so that the
+    sources' words come near their targets. Where a source's share ends within a
+    document, a part of it is taken. ``taken`` has the words of a row, ``size``
+    those of its document."""
     sized = docs.withColumn("size", source_mix.count_words("text"))
-    taken = source_mix.taken_texts(source_mix.mix_sources(sized, jobs.SOURCE_WEIGHTS).where("taken > 0"))
+    taken = source_mix.taken_texts(source_mix.mix_sources(sized, jobs.SOURCE_WEIGHTS, together=True).where("taken > 0"))
     return taken.withColumn("n_chars", F.when(F.col("taken") < F.col("size"), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
 
 
