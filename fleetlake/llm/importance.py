@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import compress
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,7 @@ from fleetlake.session import materialize, run_folder
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 # Words whose runs are looked up at a time.
 BLOCK = 50_000
+FEATURE = np.dtype("<u4")
 # Rows of a partition that monotonically_increasing_id() tells apart.
 PLACE_BITS = 33
 
@@ -53,8 +54,9 @@ def intern(runs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         owners[at[free]] = todo[free]
         held = owners[at]
         same = hashes[held] == hashes[todo]
-        pairs = zip(held[same].tolist(), todo[same].tolist(), strict=True)
-        same[same] = np.fromiter((a == b or runs[a] == runs[b] for a, b in pairs), bool, int(same.sum()))
+        # Only runs that met another one are compared byte by byte.
+        met = np.flatnonzero(same & (held != todo))
+        same[met] = list(map(eq, map(runs.__getitem__, held[met].tolist()), map(runs.__getitem__, todo[met].tolist())))
         todo = todo[~same]
         slots[todo] = (slots[todo] + 1) & (size - 1)
     return slots, owners
@@ -80,28 +82,48 @@ def bucket_runs(texts: Sequence[str], longest: int, buckets: int) -> Iterator[tu
     for at in range(0, len(words), BLOCK):
         firsts = [np.arange(at, min(at + BLOCK, len(words) - n)) for n in range(longest)]
         firsts = [f[owner[f] == owner[f + n]] for n, f in enumerate(firsts)]
-        runs = [data[a:b] for n, f in enumerate(firsts) for a, b in zip(starts[f].tolist(), ends[f + n].tolist(), strict=True)]
+        runs = [data[cut] for n, f in enumerate(firsts) for cut in map(slice, starts[f].tolist(), ends[f + n].tolist())]
         slots, owners = intern(runs)
         used = owners >= 0
         bucket = np.zeros(len(owners), np.int64)
-        bucket[used] = np.fromiter((zlib.crc32(runs[i]) for i in owners[used].tolist()), np.int64, int(used.sum())) % buckets
+        bucket[used] = np.fromiter(map(zlib.crc32, map(runs.__getitem__, owners[used].tolist())), np.int64, int(used.sum())) % buckets
         yield owner[np.concatenate(firsts)], bucket[slots]
 
 
-def count_buckets(df: DataFrame, longest: int = 3, buckets: int = 10_000, text_col: str = "text") -> np.ndarray:
-    """How many runs of all texts fall into each bucket."""
+def bucket_texts(df: DataFrame, longest: int = 3, buckets: int = 10_000, text_col: str = "text") -> DataFrame:
+    """``df`` with ``n_words``, ``n_features`` (runs of words, repeats counted)
+    and ``features``, the buckets of these runs as 32-bit numbers.
+
+    Null and empty texts have no words. Columns with these names are replaced;
+    all rows stay. The result is worth storing without the texts, as counting
+    and weighing both read it.
+    """
     small_batches(df.sparkSession)
 
+    @F.pandas_udf("n_words long, n_features long, features binary")
+    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            parts = [np.empty((2, 0), np.int64), *map(np.stack, bucket_runs(texts, longest, buckets))]
+            owners, found = np.concatenate(parts, axis=1)
+            order = np.argsort(owners, kind="stable")
+            n = np.bincount(owners, minlength=len(texts))
+            own = np.split(found[order].astype(FEATURE), np.cumsum(n)[:-1])
+            yield pd.DataFrame({"n_words": [len(words_of(t)) for t in texts], "n_features": n, "features": [f.tobytes() for f in own][: len(texts)]})
+
+    return with_fields(df, describe(F.coalesce(F.col(text_col), F.lit(""))), ["n_words", "n_features", "features"])
+
+
+def count_buckets(bucketed: DataFrame, buckets: int = 10_000) -> np.ndarray:
+    """How many runs of all texts fall into each bucket."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
-            for _, found in bucket_runs(batch.column(0).to_pylist(), longest, buckets):
-                total += np.bincount(found, minlength=buckets)
+            total += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), FEATURE), minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
-    texts = df.select(F.coalesce(F.col(text_col), F.lit("")))
-    counts = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = bucketed.select("features").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(buckets, np.int64)
     out[counts["bucket"]] = counts["n"]
     return out
@@ -115,26 +137,17 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(1000 * math.log((t + 1) * corpus_all / ((s + 1) * target_all))) for s, t in zip(corpus.tolist(), target.tolist(), strict=True)], np.int64)
 
 
-def weigh_texts(df: DataFrame, gains: np.ndarray, longest: int = 3, text_col: str = "text") -> DataFrame:
-    """``df`` with ``n_words``, ``n_features`` (runs of words, repeats counted)
-    and ``weight``, the sum of their buckets' ``gains``.
+def weigh_texts(bucketed: DataFrame, gains: np.ndarray) -> DataFrame:
+    """``bucketed`` with ``weight``, the sum of the ``gains`` of a text's runs
+    (0 without any), in place of ``features``."""
+    shared = bucketed.sparkSession.sparkContext.broadcast(gains)
 
-    Null and empty texts have no words and weight 0. Columns with these names
-    are replaced; all rows stay.
-    """
-    small_batches(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(gains)
-
-    @F.pandas_udf("n_words long, n_features long, weight long")
+    @F.pandas_udf("weight long")
     def weigh(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            features, weights = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
-            for owner, found in bucket_runs(texts, longest, len(shared.value)):
-                features += np.bincount(owner, minlength=len(texts))
-                np.add.at(weights, owner, shared.value[found])
-            yield pd.DataFrame({"n_words": [len(words_of(t)) for t in texts], "n_features": features, "weight": weights})
+        for features in batches:
+            yield pd.DataFrame({"weight": [int(shared.value[np.frombuffer(f, FEATURE)].sum()) for f in features]}, dtype="int64")
 
-    return with_fields(df, weigh(F.coalesce(F.col(text_col), F.lit(""))), ["n_words", "n_features", "weight"])
+    return with_fields(bucketed, weigh("features"), ["weight"]).drop("features")
 
 
 def draw_documents(weighed: DataFrame, percent: int = 5, least_words: int = 20, seed: int = 42, id_col: str = "doc_id") -> DataFrame:

@@ -144,9 +144,11 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def documents_like_benchmark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Draws the twentieth of the documents that is most like benchmark texts."""
-    documents = read_table(spark, sf_dir, DOCUMENTS).select("doc_id", "text")
-    gains = importance.bucket_gains(importance.count_buckets(documents), importance.count_buckets(read_table(spark, sf_dir, "benchmark")))
-    drawn = importance.draw_documents(importance.weigh_texts(documents, gains).drop("text"), percent=5, least_words=20, seed=42)
+    documents = importance.bucket_texts(read_table(spark, sf_dir, DOCUMENTS).select("doc_id", "text")).drop("text")
+    documents = materialize(documents, run_folder(spark, "document-features"))
+    benchmark = importance.bucket_texts(read_table(spark, sf_dir, "benchmark").select("text"))
+    gains = importance.bucket_gains(importance.count_buckets(documents), importance.count_buckets(benchmark))
+    drawn = importance.draw_documents(importance.weigh_texts(documents, gains), percent=5, least_words=20, seed=42)
     return drawn.select("doc_id", "n_features", "weight", "score", "rank")
 
 

@@ -93,7 +93,7 @@ def fit_quality(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id", lab
                 yield pd.DataFrame({"label": part["label"], "counts": [c.tobytes() for c in term_counts(part["text"])]})
 
     counted = sample.select(F.coalesce("text", F.lit("")).alias("text"), "label").mapInPandas(count, "label int, counts binary")
-    rows = materialize(counted, run_folder(spark, "quality-sample")).orderBy("counts", "label").toPandas()
+    rows = materialize(counted, run_folder(spark, "quality-sample")).toPandas().sort_values(["counts", "label"])
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, COLUMNS)
     # Forms that few texts have tell more. The main directions of the weighted
     # counts are eigenvectors of a matrix of COLUMNS rows.

@@ -32,8 +32,9 @@ def test_weights_and_ranks_equal_a_plain_computation(spark, texts, monkeypatch):
     monkeypatch.setattr(importance, "BLOCK", 100)
     target = [texts[7], texts[8], None]
     df = spark.createDataFrame([(i, t, "clash", "kept") for i, t in enumerate(texts)], SCHEMA).repartition(3)
-    gains = importance.bucket_gains(importance.count_buckets(df, buckets=100), importance.count_buckets(spark.createDataFrame([(t,) for t in target], "text string"), buckets=100))
-    got = {r["doc_id"]: r for r in importance.draw_documents(importance.weigh_texts(df, gains), percent=30).collect()}
+    described, wished = (importance.bucket_texts(d, buckets=100) for d in (df, spark.createDataFrame([(t,) for t in target], "text string")))
+    gains = importance.bucket_gains(importance.count_buckets(described, 100), importance.count_buckets(wished, 100))
+    got = {r["doc_id"]: r for r in importance.draw_documents(importance.weigh_texts(described, gains), percent=30).collect()}
 
     s, t = (Counter(zlib.crc32(run) % 100 for text in side for run in runs_of(text)[1]) for side in (texts, target))
     wanted = [math.floor(1000 * math.log((t[k] + 1) * (s.total() + 100) / ((s[k] + 1) * (t.total() + 100)))) for k in range(100)]
@@ -60,7 +61,7 @@ def test_runs_with_equal_hashes_keep_their_own_slots(monkeypatch):
 
 
 def test_no_texts(spark):
-    nothing = spark.createDataFrame([], SCHEMA)
+    nothing = importance.bucket_texts(spark.createDataFrame([], SCHEMA))
     gains = importance.bucket_gains(importance.count_buckets(nothing), importance.count_buckets(nothing))
     assert set(gains.tolist()) == {0}
     assert importance.draw_documents(importance.weigh_texts(nothing, gains)).count() == 0
