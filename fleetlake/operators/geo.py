@@ -108,18 +108,6 @@ def radius_join(
     )
 
 
-def small_facility_cells(facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
-                         max_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame | None:
-    """The per-cell candidate arrays, marked for broadcast, when a row count
-    proves them small; None otherwise. Each facility lists itself in 27
-    cells, so counting the facilities bounds the arrays' total size without
-    building them first."""
-    bound = max_rows // 27
-    if facilities.limit(bound + 1).count() > bound:
-        return None
-    return F.broadcast(facility_cells(facilities, radius_m))
-
-
 def nearby_services(points: DataFrame, facilities: DataFrame, radius_m: float = DEFAULT_RADIUS_M,
                     point_key: str = "tick_id", broadcast_rows: int = FACILITY_BROADCAST_ROWS) -> DataFrame:
     """Per point with at least one facility in the radius: the count of such

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import check_resumable
+from fleetlake.session import check_resumable, path_exists
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,10 @@ class Lake:
         check_resumable(spark, self.data(name), self.checkpoint(name))
 
     def read(self, spark: SparkSession, name: str, schema=None) -> DataFrame:
-        """A lake table as written by the streaming sink (committed files only)."""
+        """A lake table as written by the streaming sink (committed files only).
+        With a ``schema``, a table that has no messages yet is empty."""
+        if schema is not None and not path_exists(spark, self.data(name)):
+            return spark.createDataFrame([], schema)
         reader = spark.read if schema is None else spark.read.schema(schema)
         return reader.parquet(self.data(name))
 

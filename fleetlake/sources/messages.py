@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.codec import FEED_TOPICS, MESSAGE_SCHEMA
+from fleetlake.session import make_folder
 
 # Default micro-batch cap per topic.
 DEFAULT_MAX_PER_TRIGGER = 100
@@ -89,6 +90,8 @@ def read_messages(spark: SparkSession, source: MessageSource, topic: str) -> Dat
         df = spark.readStream.format("kafka").options(**source.reader_options(topic)).load()
         return df.select(*[F.col(f.name).cast(f.dataType) for f in MESSAGE_SCHEMA.fields])
     if source.by_topic:
+        # A feed that has not published yet has no folder.
+        make_folder(spark, source.path(topic))
         df = spark.readStream.schema(_WITHOUT_TOPIC).options(**source.reader_options()).parquet(source.path(topic))
         return df.select(F.lit(topic).alias("topic"), *_WITHOUT_TOPIC.fieldNames())
     df = spark.readStream.schema(MESSAGE_SCHEMA).options(**source.reader_options()).parquet(source.folder)

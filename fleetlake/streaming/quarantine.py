@@ -27,8 +27,8 @@ def valid_records(messages: DataFrame) -> DataFrame:
     """Good messages, one for each distinct topic, key and value.
 
     On a stream, the state holds a digest for every record ever seen, since a
-    copy may come at any time; the RocksDB state store keeps it on disk. Apply
-    this before an event time is declared, or late records would be dropped."""
+    copy may come at any time. It is in memory unless the session chooses the
+    RocksDB state store, which keeps it on disk. Apply this before an event time is declared, or late records would be dropped."""
     good = with_quarantine_reason(messages).where("reason is null").drop("reason")
     return good.withColumn("_digest", F.sha2("value", 256)).dropDuplicates(["topic", "key", "_digest"]).drop("_digest")
 

@@ -71,3 +71,11 @@ def test_journeys_reach_the_lake_by_renamed_topics(spark, folder):
     for feed in FEED_TOPICS:
         want = located.withColumn("location", F.lit(None)) if feed == "gps_data" else located
         assert spark_rows(stored.where(F.col("topic") == f"fleet_{feed}").drop("topic")) == spark_rows(want)
+
+
+def test_feeds_without_messages_give_empty_tables(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    for name in ("positions", "journeys", "vehicle_specs", "weather_responses", "traffic_responses", "facility_nodes"):
+        rows = read_table(spark, folder, name)
+        (rows.limit(0) if name == "positions" else rows).write.parquet(f"{scratch}/{name}.parquet")
+    assert publish.journeys_to_lake(spark, scratch).count() == 0
