@@ -310,8 +310,12 @@ def remove_repeats(df: DataFrame, length: int = 50, id_col: str = "doc_id", text
     the other bytes, as binary, and ``n_spans`` counts the removed runs. Null
     texts are empty, null ids come last, and rows with equal ids don't match
     each other. Repeats within one text stay. Other columns stay as they are,
-    and columns with one of the four names are replaced.
+    and columns with one of the four names are replaced. ``length`` may be 21
+    to 274.
     """
+    # Fragments count their strings, length - PART + 1 at most, in one byte.
+    if not PART < length < PART + 255:
+        raise ValueError(f"length must be between {PART + 1} and {PART + 254}")
     spark = df.sparkSession
     small_batches(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -40,6 +40,12 @@ def test_repeats_are_the_strings_that_earlier_texts_have(spark, texts):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"]) == (len(data), len(gone), sum(k - 1 not in gone for k in gone))
 
 
+@pytest.mark.parametrize("length", [15, 300])
+def test_lengths_that_repeats_cannot_have(spark, length):
+    with pytest.raises(ValueError, match="length must be"):
+        suffix_dedup.remove_repeats(frame(spark, ["a"]), length)
+
+
 def test_near_copies_are_linked_through_others(spark):
     rng = random.Random(5)
     prints = [rng.getrandbits(64) for _ in range(40)]
