@@ -10,10 +10,10 @@ from fleetlake.operators.geo import (
     coverage_gaps,
     emergency_facilities,
     nearby_services,
-    nearest_place,
     radius_join,
 )
 from fleetlake.operators.incidents import incident_records
+from fleetlake.operators.nearest import nearest_place
 from fleetlake.session import use_utc
 from fleetlake.sources.tables import FACILITY_NODES, POSITIONS, distinct_ticks, read_table
 

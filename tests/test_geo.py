@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators.geo import coverage_gaps, emergency_facilities, nearby_services, nearest_place, radius_join
+from fleetlake.operators.geo import coverage_gaps, emergency_facilities, nearby_services, radius_join
+from fleetlake.operators.nearest import closest_cells, nearest_place
 from tests.brute_force import haversine
 
 
@@ -90,6 +91,21 @@ def test_nearest_place_any_distance(spark):
         assert got[t][0] == n and abs(got[t][1] - d) < 1e-6
 
 
+def test_remote_cells_are_compared_with_few_others(spark):
+    # Places fill a square of 40 by 40 cells; one point is near, others are up to half the earth away.
+    held = [(1_000 + x, 1_000 + y, 1_000) for x in range(40) for y in range(40)]
+    asked = [(1_020, 1_020, 1_000), (0, 900, 1_100), (2_500, 1_300, 1_270), (1_300, 2_540, 10), (1_030, 1_100, 1_000)]
+    frame = lambda cells: spark.createDataFrame([(c,) for c in cells], "cell struct<x int, y int, z int>")
+    got = {}
+    for r in closest_cells(frame(asked), frame(held)).collect():
+        got.setdefault(tuple(r["cell"]), set()).add(tuple(r["other"]))
+    squared = lambda a, b, gap: sum(max(abs(p - q) + gap, 0) ** 2 for p, q in zip(a, b, strict=True))
+    for a in asked:
+        sure = min(squared(a, b, 1) for b in held)
+        assert got[a] == {b for b in held if squared(a, b, -1) <= sure}
+        assert len(got[a]) < 100
+
+
 def test_facility_filter(spark):
     nodes = [
         (1, 0.0, 0.0, {"amenity": "animal_hospital"}),
