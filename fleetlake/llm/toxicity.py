@@ -2,9 +2,11 @@
 
 The lexicon holds stems that toxic texts have and others lack. One automaton
 stands for the Levenshtein automata of all stems, intersected with the trie
-that holds them; it reads all distinct words of a batch side by side and
-tells which stem a word begins with, at up to one edit. The weight of a stem,
-exact or misspelt, is its log-likelihood ratio between toxic and other texts.
+that holds them; it reads all distinct words of a batch side by side, from
+each of their letters on, and tells which stem begins there: at up to one edit
+at the beginning of a word, and exactly inside it, so that compounds are found
+too. The weight of a stem, exact, misspelt or inside a word, is its
+log-likelihood ratio between toxic and other texts.
 A match counts less when the words around it show that it is quoted.
 """
 
@@ -14,6 +16,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.words import LETTERS, expected_sample, letter_matrix, number_words, slices, small_batches
 from fleetlake.session import checked_broadcast, materialize, run_folder
 
-# Stems of fewer letters must match exactly.
+# Stems of fewer letters must match exactly, and at the beginning of a word.
 FUZZY_FROM = 5
 SHORTEST, LONGEST = 3, 10
 NONE = 1 << 30
@@ -89,7 +92,7 @@ class StemAutomaton:
         self.found = np.array([min(m, default=NONE) for m in matches], np.int64)
 
     def match(self, words: list[str]) -> np.ndarray:
-        """The best match of each word's beginning, or NONE."""
+        """The best match at the beginning of each word, or NONE."""
         out = np.full(len(words), NONE)
         if not self.stems:
             return out
@@ -111,12 +114,27 @@ class Lexicon:
 
     stems: list[str]
     automata: list[StemAutomaton] = field(init=False)
+    # The number of each stem's match inside a word; the last is for any other match.
+    inner: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         self.automata = [StemAutomaton(self.stems[at : at + STEMS_AT_ONCE]) for at in range(0, len(self.stems), STEMS_AT_ONCE)]
+        self.inner = np.array([*(2 * len(self.stems) + i if len(s) >= FUZZY_FROM else NONE for i, s in enumerate(self.stems)), NONE], np.int64)
 
     def match(self, words: list[str]) -> np.ndarray:
-        """The best match of each word's beginning, or NONE."""
+        """The best match of each word, or NONE: a stem that it begins with, or
+        else one inside it, numbered higher by twice the number of stems."""
+        out = self.begins(words)
+        inside = ((i, word[at : at + LONGEST]) for i, word in enumerate(words) if out[i] == NONE for at in range(1, len(word) - FUZZY_FROM + 1))
+        for part in batched(inside, 200_000):
+            of, rests = zip(*part, strict=True)
+            distinct = {rest: i for i, rest in enumerate(dict.fromkeys(rests))}
+            found = self.begins(list(distinct))[[distinct[rest] for rest in rests]]
+            np.minimum.at(out, np.array(of), self.inner[np.minimum(found, len(self.stems))])
+        return out
+
+    def begins(self, words: list[str]) -> np.ndarray:
+        """The best match at the beginning of each word, or NONE."""
         out = np.full(len(words), NONE)
         for number, automaton in enumerate(self.automata):
             found = automaton.match(words)
@@ -219,7 +237,7 @@ def fit_toxicity(labels: DataFrame, texts: DataFrame, id_col: str = "doc_id", fi
             found = [(label, m) for label, matches in zip(batch.column("toxic").to_pylist(), blank.value.matches(batch.column("text").to_pylist()), strict=True) for m in matches]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["toxic", "match"])
 
-    seen = np.zeros((2, 2 * len(lexicon.stems)))
+    seen = np.zeros((2, 3 * len(lexicon.stems)))
     for r in rows.mapInArrow(count_matches, "toxic long, match long").groupBy("toxic", "match").count().collect():
         seen[r["toxic"], r["match"]] = r["count"]
     return ToxicityModel(lexicon, *_weights(seen, n_toxic, n_other))
@@ -242,11 +260,12 @@ def _longest(telling: dict[str, int]) -> Iterator[str]:
 
 def _weights(seen: np.ndarray, n_toxic: int, n_other: int) -> tuple[float, np.ndarray]:
     """Log odds without a match, and log-likelihood ratios of the matches. A
-    misspelt stem starts from a tenth of what its exact form was seen."""
-    exact, misspelt = np.split(seen, 2, axis=1)
-    misspelt = misspelt + 0.1 * exact
-    ratio = np.log((np.hstack([exact, misspelt])[1] + 0.5) / (n_toxic + 1)) - np.log((np.hstack([exact, misspelt])[0] + 0.5) / (n_other + 1))
-    return float(np.log((n_toxic + 1) / (n_other + 1))) - 1.0, ratio
+    stem that is misspelt or inside a word starts from a tenth of what its
+    exact form was seen at the beginning of words."""
+    kinds = np.stack(np.split(seen, 3, axis=1))
+    kinds[1:] += 0.1 * kinds[0]
+    other, toxic = np.hstack(list(kinds))
+    return float(np.log((n_toxic + 1) / (n_other + 1))) - 1.0, np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((other + 0.5) / (n_other + 1))
 
 
 def score_toxicity(df: DataFrame, model: ToxicityModel, text_col: str = "text", to: str = "score") -> DataFrame:

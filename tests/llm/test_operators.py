@@ -209,6 +209,22 @@ def test_stems_match_with_one_edit():
     assert [int(m) if m != toxicity.NONE else None for m in automaton.match(words)] == [0, 0, 2, 2, 2, None, 1, None, None, None]
 
 
+def test_stems_are_found_anywhere_in_a_word():
+    # Made-up words stand for abusive terms.
+    stems = ["grobak", "zim", "pelluf"]
+    words = ["grobak", "grubak", "ungrobakly", "ungrubakly", "a" * 3_000 + "pelluf", "zimmer", "azim", "pelluxgrobak", "", "x"]
+    none = toxicity.NONE
+    assert list(toxicity.Lexicon(stems).match(words)) == [0, 3, 6, none, 8, 1, none, 2 + 3, none, none]
+
+
+def test_quoted_terms_count_less():
+    # Made-up words stand for abusive terms.
+    model = toxicity.ToxicityModel(toxicity.Lexicon(["grobak"]), -3.0, np.array([5.0, 4.0, 4.0]))
+    far = "one two three four five six seven"
+    contexts = {"you grobak": 1.0, 'they read "you grobak" aloud': 0.3, "he said grobak": 0.3, f"he said {far} grobak": 1.0, f'"{far} grobak {far}"': 1.0, 'a "title" and grobak': 1.0, 'a "grobak" and you grobak': 1.0}
+    assert {text: found[0] for text, found in zip(contexts, model.matches(list(contexts)), strict=True)} == contexts
+
+
 def test_stems_of_any_number_count(spark):
     # Made-up words stand for a large abusive vocabulary.
     terms = [2 * (a + b + c) for a in "bdfgklm" for b in "aeiou" for c in "nprstvz"]
@@ -219,7 +235,7 @@ def test_stems_of_any_number_count(spark):
     without, *scores = model.scores(["all is well", *terms])
     assert len(terms) == 245 and min(scores) > without
     words = [*terms, *(t[1:] for t in terms), "other"]
-    assert list(toxicity.Lexicon(terms).match(words)) == list(toxicity.StemAutomaton(terms).match(words))
+    assert list(toxicity.Lexicon(terms).begins(words)) == list(toxicity.StemAutomaton(terms).match(words))
 
 
 def test_toxicity_of_held_out_texts(spark, data_root):
