@@ -23,13 +23,17 @@ from fleetlake.llm.words import small_batches
 # A word with the blanks before it, blanks alone, or a line feed.
 PRE_TOKENS = re.compile(r" *[^ \n]+| +|\n")
 
+# Letters of a pre-token whose count is remembered, which bounds a worker's memory.
+LONGEST_KEPT = 32
+
 # How sentence-piece vocabularies write a blank.
 BLANK = "▁"
 
 
 class PreTokenCounts(dict):
     """Tokens of each pre-token: whole tokens from the start, others when
-    they are first asked for. Above ``max_entries``, learnt entries go."""
+    they are first asked for. Above ``max_entries``, learnt entries go. Those
+    of more than LONGEST_KEPT letters, which seldom come again, never stay."""
 
     def __init__(self, model: bytes, whole: list[str], max_entries: int = 500_000) -> None:
         super().__init__(dict.fromkeys(whole, 1))
@@ -37,6 +41,8 @@ class PreTokenCounts(dict):
         self.tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
 
     def __missing__(self, unit: str) -> int:
+        if len(unit) > LONGEST_KEPT:
+            return encoded_length(self.tokenizer, unit)
         if len(self) >= self.max_entries:
             self.clear()
             self.update(dict.fromkeys(self.whole, 1))
