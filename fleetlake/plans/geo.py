@@ -14,6 +14,7 @@ from fleetlake.operators.geo import (
 )
 from fleetlake.operators.incidents import incident_records
 from fleetlake.operators.nearest import nearest_place
+from fleetlake.operators.zones import stays
 from fleetlake.session import use_utc
 from fleetlake.sources.tables import FACILITY_NODES, POSITIONS, distinct_ticks, read_table
 
@@ -122,6 +123,14 @@ FROM d GROUP BY tick_id
 """
 
 
+def zone_stays(spark: SparkSession, folder: str, zones: DataFrame) -> DataFrame:
+    """When each vehicle entered and left each of ``zones`` (polygons, see
+    ``operators.zones``), as tolls and low-emission zones need."""
+    use_utc(spark)
+    located = read_table(spark, folder, POSITIONS).where("ts is not null and lat is not null and lon is not null")
+    return stays(distinct_ticks(located), zones)
+
+
 def facility_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Fixes with no facility within 10 km."""
     ticks, fac = _inputs(spark, folder)
