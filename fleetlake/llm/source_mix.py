@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.llm.words import small_batches
+from fleetlake.llm.words import set_aside, small_batches
 
 WORD = re.compile(rb"\S+")
 PICKED = T.ArrayType(T.StructType([T.StructField(c, T.LongType()) for c in ("first", "n", "times")]))
@@ -95,7 +95,9 @@ def mix_sources(
     spark = df.sparkSession
     small_batches(spark)
     new = [T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()), T.StructField("taken", T.LongType()), T.StructField("picked", PICKED)]
-    df = df.drop(*(f.name for f in new)).withColumn("_size", F.coalesce(F.col(size_col), F.lit(0)).cast("long"))
+    df, renamed = set_aside(df.drop(*(f.name for f in new)), ["_size", "_source", "_no", "_quota", "_shards", "_order", "_shard", "_blocks"])
+    id_col, source_col, size_col = (renamed.get(c, c) for c in (id_col, source_col, size_col))
+    df = df.withColumn("_size", F.coalesce(F.col(size_col), F.lit(0)).cast("long"))
     totals = df.groupBy(F.col(source_col).alias("_source")).agg(F.sum("_size").alias("n")).limit(max_sources + 1).collect()
     if len(totals) > max_sources:
         raise ValueError(f"more than {max_sources} sources")
@@ -136,7 +138,7 @@ def mix_sources(
         picked = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.StructArray.from_arrays([pa.array(r[by_row]) for r in runs], names=PICKED.elementType.names))
         return rows.select([*(f.name for f in kept), "source_size", "target"]).append_column("taken", pa.array(taken)).append_column("picked", picked)
 
-    return placed.join(shares, ["_no", "_shard"]).groupBy("_no", "_shard").applyInArrow(choose, schema)
+    return placed.join(shares, ["_no", "_shard"]).groupBy("_no", "_shard").applyInArrow(choose, schema).withColumnsRenamed({now: name for name, now in renamed.items()})
 
 
 def take_blocks(sizes: np.ndarray, blocks: int, block_words: int, seed: list[int], together: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

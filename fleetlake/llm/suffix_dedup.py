@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.llm.words import expected_sample, small_batches
+from fleetlake.llm.words import expected_sample, set_aside, small_batches
 from fleetlake.session import materialize, run_folder
 
 PART = 20
@@ -321,7 +321,8 @@ def remove_repeats(df: DataFrame, length: int = 50, id_col: str = "doc_id", text
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = run_folder(spark, "repeats")
     new = [T.StructField("kept", T.BinaryType()), *(T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans"))]
-    df = df.drop(*(f.name for f in new))
+    df, renamed = set_aside(df.drop(*(f.name for f in new)), ["_id", "_text", "_group"])
+    id_col, text_col = (renamed.get(c, c) for c in (id_col, text_col))
     columns = df.columns
     documents = df.withColumns({
         "_id": F.coalesce(F.col(id_col), F.lit(2**63 - 1)).cast("long"),
@@ -361,7 +362,8 @@ def remove_repeats(df: DataFrame, length: int = 50, id_col: str = "doc_id", text
             out = out.append_column(name, pa.array(values, kind))
         return out
 
-    return documents.groupBy("_group").cogroup(covered.groupBy("_group")).applyInArrow(remove, T.StructType([*df.schema.fields, *new]))
+    out = documents.groupBy("_group").cogroup(covered.groupBy("_group")).applyInArrow(remove, T.StructType([*df.schema.fields, *new]))
+    return out.withColumnsRenamed({now: name for name, now in renamed.items()})
 
 
 def _common_parts(sample: DataFrame, rows: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,16 @@ def expected_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
     return df if n <= rows else df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < int(1_000_000 * rows / n))
 
 
+def set_aside(df: DataFrame, names: Iterable[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its columns called like one of ``names``, which an operator
+    needs for itself, renamed; and what they are called now, by their names."""
+    taken, renamed = {c.lower() for c in df.columns} | set(names), {}
+    for column in (c for c in df.columns if c.lower() in set(names)):
+        renamed[column] = next(new for i in count() if (new := f"{column}_{i}").lower() not in taken)
+        taken.add(renamed[column].lower())
+    return df.withColumnsRenamed(renamed), renamed
+
+
 def with_fields(df: DataFrame, struct: Column, names: list[str]) -> DataFrame:
     """``df`` with the fields of ``struct``, called ``names``, as columns. They
     replace columns of the same name; no other column is touched."""

@@ -209,6 +209,15 @@ def test_stems_match_with_one_edit():
     assert [int(m) if m != toxicity.NONE else None for m in automaton.match(words)] == [0, 0, 2, 2, 2, None, 1, None, None, None]
 
 
+def test_columns_called_like_helpers_stay(spark):
+    made = [(i, "a text that several rows share, long enough to be cut from copies", 70 + i, "x", 7 + i, "a", f"o{i}") for i in range(4)]
+    df = spark.createDataFrame(made, "doc_id long, text string, _id int, _group string, _size long, _source string, _id_0 string")
+    kept = suffix_dedup.remove_repeats(df, 50).select(*df.columns, "n_removed").collect()
+    assert sorted(tuple(r)[:-1] for r in kept) == made and sorted(r["n_removed"] > 0 for r in kept) == [False, True, True, True]
+    mixed = source_mix.mix_sources(df, [1], source_col="_source", size_col="_size").select(*df.columns, "source_size")
+    assert sorted(map(tuple, mixed.collect())) == [(*m, 34) for m in made]
+
+
 def test_stems_are_found_anywhere_in_a_word():
     # Made-up words stand for abusive terms.
     stems = ["grobak", "zim", "pelluf"]
