@@ -96,6 +96,18 @@ def _wide(steps: int = 0) -> Column:
     return F.explode(F.array(*(F.struct(*((own[a] + d).alias(a) for a, d in zip(AXES, step, strict=True))) for step in around)))
 
 
+def _beside(near: DataFrame, found: DataFrame, same: list[str]) -> DataFrame:
+    """``near`` with each row of ``found`` whose cell is close enough to hold
+    anything within the limit, and whose ``same`` columns are equal.
+
+    ``near`` is copied for every cell around, which Spark's estimate of its size
+    leaves out. It would broadcast copies far larger than a driver's memory, so
+    the join is always a shuffle.
+    """
+    copies = near.withColumn("wide", _wide(1)).drop("cell")
+    return copies.join(found.withColumn("wide", _wide()).hint("merge"), [*same, "wide"])
+
+
 def close_components(rows: DataFrame, id_col: str, same: str, limit: Closeness) -> DataFrame:
     """``id_col``, ``root`` and ``size`` of every row's component.
 
@@ -108,9 +120,8 @@ def close_components(rows: DataFrame, id_col: str, same: str, limit: Closeness)
     placed = materialize(limit.place(rows.select(F.col(id_col).alias("id"), kind.alias("kind"), "lat", "lon", "ts")), f"{folder}/rows")
     # Rows of a first box are linked with each other; its smallest id stands for all.
     first = materialize(boxes(placed, 0, ["kind"], root=F.min("id")), f"{folder}/first")
-    a = first.select("kind", _wide(1).alias("wide"), F.struct("cell", "box", "root").alias("a"))
-    b = first.select("kind", _wide().alias("wide"), F.struct("cell", "box", "root").alias("b"))
-    pairs = a.join(b, ["kind", "wide"]).where("a.root < b.root").select("kind", "a", "b")
+    a, b = (first.select("kind", "cell", F.struct("cell", "box", "root").alias(side)) for side in "ab")
+    pairs = _beside(a, b, ["kind"]).where("a.root < b.root").select("kind", "a", "b")
     links = []
     for number in range(1, len(HALVINGS) + 2):
         box_a, box_b = F.col("a.box"), F.col("b.box")
@@ -125,7 +136,7 @@ def close_components(rows: DataFrame, id_col: str, same: str, limit: Closeness)
         finer = boxes(placed, number, ["kind"])
         for side in "ab":
             part = finer.select("kind", F.col("parent").alias(f"cell_{side}"), F.struct("cell", "box").alias(f"box_{side}"))
-            still_open = still_open.join(part, ["kind", f"cell_{side}"])
+            still_open = still_open.join(part.hint("merge"), ["kind", f"cell_{side}"])  # the stored pairs are far larger in memory
         pairs = still_open.select("kind", *(F.struct(F.col(f"box_{s}.cell"), F.col(f"box_{s}.box"), F.col(s).alias("root")).alias(s) for s in "ab"))
     found = links[0]
     for more in links[1:]:

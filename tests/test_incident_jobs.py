@@ -4,13 +4,16 @@ landed tables and over crowds and chains made up for the tests."""
 import datetime as dt
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 
+from fleetlake.operators import closeness
 from fleetlake.operators.closeness import Closeness, close_components, means_around
 from fleetlake.plans import incidents
 from tests import brute_force as ref
+from tests.test_plans import plan_text
 
 START = dt.datetime(2025, 3, 4, tzinfo=dt.timezone.utc)
 
@@ -78,6 +81,25 @@ def test_means_around_crowds(spark):
     assert means_around(frame(spark, rows[:1]), frame(spark, []), "tick_id", "speed", Closeness(5_000, 1_800)).collect()[0][1:] == (0, None, 0, None)
 
 
+@pytest.fixture()
+def pair_plans(monkeypatch):
+    """The plans by which pairs of close boxes are found and stored."""
+    plans = []
+
+    def stored(df, folder, store=closeness.materialize):
+        if "/judged-" in folder:
+            plans.append(plan_text(df))
+        return store(df, folder)
+
+    monkeypatch.setattr(closeness, "materialize", stored)
+    return plans
+
+
+def test_linking_broadcasts_no_pairs(spark, pair_plans):
+    close_components(frame(spark, made_up()[:40]), "tick_id", "kind", Closeness(5_000, 600))
+    assert len(pair_plans) > 1 and not any(re.search("BroadcastHashJoin .* Inner", plan) for plan in pair_plans)
+
+
 @pytest.fixture(params=["sf0.1", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
