@@ -162,7 +162,7 @@ def means_around(events: DataFrame, readings: DataFrame, id_col: str, value: str
     bounds = F.struct(*(F.col(a).alias(f"{a}{i}") for a in AXES for i in (0, 1)))
     points = materialize(limit.place(events.select(F.col(id_col).alias("id"), "lat", "lon", "ts")).select("id", _cell(0).alias("cell"), bounds.alias("event")), f"{folder}/events")
     first = boxes(placed, 0, [], **totals)
-    pairs = points.select("id", "event", _wide(1).alias("wide")).join(first.withColumn("wide", _wide()), "wide")
+    pairs = _beside(points, first, [])
     parts = []
     for number in range(1, len(HALVINGS) + 2):
         at, box = F.col("event.t0"), F.col("box")
@@ -175,7 +175,7 @@ def means_around(events: DataFrame, readings: DataFrame, id_col: str, value: str
         still_open = judged.where("side is null").select("id", "event", F.col("cell").alias("parent"))
         if number > len(HALVINGS) or still_open.isEmpty():
             break
-        pairs = still_open.join(boxes(placed, number, [], **totals), "parent")
+        pairs = still_open.join(boxes(placed, number, [], **totals).hint("merge"), "parent")  # the stored pairs are far larger in memory
     found = parts[0]
     for more in parts[1:]:
         found = found.union(more)

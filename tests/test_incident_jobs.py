@@ -100,6 +100,12 @@ def test_linking_broadcasts_no_pairs(spark, pair_plans):
     assert len(pair_plans) > 1 and not any(re.search("BroadcastHashJoin .* Inner", plan) for plan in pair_plans)
 
 
+def test_means_broadcast_no_pairs(spark, pair_plans):
+    rows = made_up()[:40]
+    means_around(frame(spark, rows[::7]), frame(spark, rows), "tick_id", "speed", Closeness(5_000, 1_800))
+    assert len(pair_plans) > 1 and not any("BroadcastHashJoin" in plan for plan in pair_plans)
+
+
 @pytest.fixture(params=["sf0.1", "odd"])
 def folder(request, data_root):
     path = os.path.join(data_root, request.param)
